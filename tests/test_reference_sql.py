@@ -1,0 +1,24 @@
+"""Each batch job against its reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+
+from engagekit.plans import jobs
+from tests.compare import assert_same, duck_rows, spark_rows
+from tests.conftest import data_dir, duck_for
+
+SQL_DIR = Path(jobs.__file__).parent
+NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, name, folder):
+    path = data_dir() / folder
+    con = duck_for(path)
+    want = duck_rows(con, (SQL_DIR / f"{name}.sql").read_text())
+    got = spark_rows(getattr(jobs, name)(spark, str(path)))
+    assert_same(got, want)
