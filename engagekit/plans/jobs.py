@@ -312,3 +312,46 @@ def label_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Stored values of the label columns the jobs branch on, and whether each is recognised."""
     return audit.label_profile(_feeds(spark, folder))
 
+
+
+# --- landed CSV lines -------------------------------------------------------
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    from engagekit.sources.tables import read_table
+    return read_table(spark, folder, "landing_lines")
+
+
+def landing_roster_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed roster rows from landed roster CSV lines."""
+    from engagekit.sources.landing import parse_feed
+    return parse_feed(_landing(spark, folder), "hcp_demographics")
+
+
+def landing_sales_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed weekly-sales rows from landed CSV lines."""
+    from engagekit.sources.landing import parse_feed
+    return parse_feed(_landing(spark, folder), "sales_weekly")
+
+
+def landing_email_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed email-event rows from landed CSV lines."""
+    from engagekit.sources.landing import parse_feed
+    return parse_feed(_landing(spark, folder), "email_activity")
+
+
+def landing_calls_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed call rows from landed CSV lines."""
+    from engagekit.sources.landing import parse_feed
+    return parse_feed(_landing(spark, folder), "calls")
+
+
+def landing_kol_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed KOL attendance rows from landed CSV lines."""
+    from engagekit.sources.landing import parse_feed
+    return parse_feed(_landing(spark, folder), "kol_events")
+
+
+def landing_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation verdict for every landed data line of all five feeds."""
+    from engagekit.sources.landing import validate
+    return validate(_landing(spark, folder)).drop("line")
