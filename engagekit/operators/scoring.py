@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.config import PersonaConfig
@@ -26,10 +25,17 @@ def resolve_cuts(features: DataFrame, config: PersonaConfig) -> list[float]:
     return cut_values(sales_cut_points(features, config), config.cut_probabilities)
 
 
-def sales_score_col(cuts: Sequence[float], config: PersonaConfig, total: str = "Total_Our_Sales_24m"):
-    """20/40/60/80 for the first cut the total is strictly below, else 100."""
-    return bucket_score(total, [F.lit(float(c)) for c in cuts], config.bucket_scores,
-                        config.top_score).cast("int")
+def _as_col(v):
+    return v if isinstance(v, Column) else F.lit(v)
+
+
+def sales_score_col(cuts: Sequence, config: PersonaConfig, total: str = "Total_Our_Sales_24m"):
+    """20/40/60/80 for the first cut the total is strictly below, else 100.
+
+    Cuts are numbers (one run) or columns (one set per as-of date).
+    """
+    cut_cols = [c if isinstance(c, Column) else F.lit(float(c)) for c in cuts]
+    return bucket_score(total, cut_cols, config.bucket_scores, config.top_score).cast("int")
 
 
 def kol_score_col(config: PersonaConfig, count: str = "KOL_Count_24m"):
@@ -42,9 +48,10 @@ def call_score_col(actual: str = "Actual_Calls_12m", planned: str = "Planned_Cal
     return guarded_ratio(actual, planned, 100.0, negative_on_zero="null")
 
 
-def tenure_col(as_of: datetime.date, join: str = "Join_Date"):
-    """Days from the join date to the as-of date; negative for future joins, null without a date."""
-    return F.datediff(F.lit(as_of), F.col(join)).cast("int")
+def tenure_col(as_of, join: str = "Join_Date"):
+    """Days from the join date to the as-of date (a date or a date column); negative for
+    future joins, null without a date."""
+    return F.datediff(_as_col(as_of), F.col(join)).cast("int")
 
 
 def low_flags_col(config: PersonaConfig):
@@ -62,8 +69,7 @@ def persona_col(config: PersonaConfig):
     return first_match(config.rules, config.default_persona)
 
 
-def score_features(features: DataFrame, cuts: Sequence[float], as_of: datetime.date,
-                   config: PersonaConfig) -> DataFrame:
+def score_features(features: DataFrame, cuts: Sequence, as_of, config: PersonaConfig) -> DataFrame:
     """Add Sales_Score, KOL_Score, Call_Attainment_Score, tenure_days, low_flags_sum and persona.
 
     Pure projections over the feature table: no shuffle.

@@ -355,3 +355,25 @@ def landing_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame
     """Validation verdict for every landed data line of all five feeds."""
     from engagekit.sources.landing import validate
     return validate(_landing(spark, folder)).drop("line")
+
+
+# --- history ----------------------------------------------------------------
+
+HISTORY_FIRST_MONTH = datetime.date(2024, 1, 1)
+HISTORY_LAST_MONTH = datetime.date(2024, 6, 1)
+
+
+def persona_backfill_monthly(spark: SparkSession, folder: str,
+                             first: datetime.date = HISTORY_FIRST_MONTH,
+                             last: datetime.date = HISTORY_LAST_MONTH,
+                             out_path: str | None = None) -> DataFrame:
+    """Persona rows as of every month end from ``first`` to ``last``, one partition per month.
+
+    Without ``out_path`` the history goes to a fresh folder under the
+    session's checkpoint directory.
+    """
+    from engagekit.plans.backfill import backfill_monthly, read_backfill
+    from engagekit.session import scratch_path
+    out = out_path or scratch_path(spark, "persona-history")
+    backfill_monthly(_feeds(spark, folder), first, last, out)
+    return read_backfill(spark, out)
