@@ -26,15 +26,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/engagekit/{purpose}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def reliable_checkpoint(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     Used where a value is read twice and both reads must agree bit for bit (a
     floating-point sum that is both ranked and compared), and where recomputing
-    after an executor loss would be expensive.
+    after an executor loss would be expensive. Writing the table once is
+    cheaper than ``checkpoint()``, which computes the plan a second time to
+    save it unless it was cached first.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
