@@ -110,10 +110,28 @@ def _with_values(d: DataFrame) -> DataFrame:
     return d.withColumn("_vals", F.transform("_fields", unquote))
 
 
-def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """Typed rows of one feed: file_name, line_no and the feed's declared columns."""
+def _failure(feed: str) -> Column:
+    """First failing check of a data line of ``feed`` (null when the line is valid)."""
+    schema = FEED_SCHEMAS[feed]
+    values_ok = F.lit(True)
+    for i, f in enumerate(schema.fields):
+        if not isinstance(f.dataType, T.StringType):
+            values_ok = values_ok & _well_formed(F.get(F.col("_vals"), i), f.dataType)
+    return (F.when(F.size("_fields") != len(schema.fields), F.lit("field_count"))
+            .when(F.get(F.col("_vals"), 0).isNull(), F.lit("missing_key"))
+            .when(~values_ok, F.lit("bad_value")))
+
+
+def parse_feed(lines: DataFrame, feed: str, valid_only: bool = False) -> DataFrame:
+    """Typed rows of one feed: file_name, line_no and the feed's declared columns.
+
+    With ``valid_only`` the lines that fail validation are left out; the check
+    runs on the same parsed fields, so no join is needed.
+    """
     schema = FEED_SCHEMAS[feed]
     mine = _with_values(data_lines(lines.where(F.col("file_name").startswith(f"{feed}_"))))
+    if valid_only:
+        mine = mine.where(_failure(feed).isNull())
     cols = [_typed(F.get(F.col("_vals"), i), f.dataType).cast(f.dataType).alias(f.name)
             for i, f in enumerate(schema.fields)]
     return mine.select("file_name", "line_no", *cols)
@@ -127,30 +145,20 @@ def validate(lines: DataFrame) -> DataFrame:
     number). Lines of unknown feeds fail the width check.
     """
     d = _with_values(data_lines(lines))
-    count = F.size("_fields")
-    width = F.lit(None).cast("int")
-    values_ok = F.lit(False)
-    for name, schema in FEED_SCHEMAS.items():
-        ok = F.lit(True)
-        for i, f in enumerate(schema.fields):
-            if not isinstance(f.dataType, T.StringType):
-                ok = ok & _well_formed(F.get(F.col("_vals"), i), f.dataType)
-        width = F.when(F.col("feed") == name, F.lit(len(schema.fields))).otherwise(width)
-        values_ok = F.when(F.col("feed") == name, ok).otherwise(values_ok)
-    key_ok = F.get(F.col("_vals"), 0).isNotNull()
-    reason = (F.when(~F.coalesce(count == width, F.lit(False)), F.lit("field_count"))
-              .when(~key_ok, F.lit("missing_key"))
-              .when(~values_ok, F.lit("bad_value")))
-    return d.select("file_name", "line_no", "feed", count.cast("int").alias("field_count"),
+    reason = F.lit("field_count")
+    for name in FEED_SCHEMAS:
+        reason = F.when(F.col("feed") == name, _failure(name)).otherwise(reason)
+    return d.select("file_name", "line_no", "feed", F.size("_fields").cast("int").alias("field_count"),
                     reason.isNull().alias("valid"), reason.alias("reason"), "line")
 
 
 def route(lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
-    """Split landed lines into (validation rows, typed valid rows per feed, quarantine rows)."""
+    """Split landed lines into (validation rows, typed valid rows per feed, quarantine rows).
+
+    Every output is a projection of the same lines: nothing is shuffled.
+    """
     checked = validate(lines)
-    valid_keys = checked.where("valid").select("file_name", "line_no")
-    typed = {feed: parse_feed(lines, feed).join(valid_keys, ["file_name", "line_no"], "left_semi")
-             for feed in FEED_SCHEMAS}
+    typed = {feed: parse_feed(lines, feed, valid_only=True) for feed in FEED_SCHEMAS}
     quarantine = checked.where(~F.col("valid")).select("file_name", "line_no", "feed", "line", "reason")
     return checked.drop("line"), typed, quarantine
 
