@@ -124,3 +124,16 @@ def email_feature_block(emails: DataFrame, start: datetime.date | None,
         F.max(F.when(F.col("activity_status") == "Opened", F.col("event_date"))).alias("Last_Email_Open"),
     )
     return with_engagement_score(agg).select("HCP_ID", "Email_Engagement_Score", "Last_Email_Open")
+
+
+def campaign_funnel(emails: DataFrame) -> DataFrame:
+    """Per campaign (null as its own value): raw funnel counts, distinct transactions, open rate.
+
+    Counts are exact-status and duplicates count, as in the engagement score;
+    open_rate is (100 * Opened) / Delivered with the same zero rules.
+    """
+    agg = emails.groupBy("campaign_id").agg(
+        *_funnel_counts(),
+        F.count_distinct("transaction_id").alias("transactions"),
+        F.count(F.lit(1)).alias("event_rows"))
+    return agg.withColumn("open_rate", guarded_ratio("Opened", "Delivered", 100.0))

@@ -66,3 +66,18 @@ def read_backfill(spark: SparkSession, out_path: str) -> DataFrame:
     """The stored history: as_of_date first, then the persona columns."""
     df = spark.read.parquet(out_path)
     return df.select(F.col("as_of_date").cast("date").alias("as_of_date"), *PERSONA_COLUMNS)
+
+
+def persona_transitions(history: DataFrame) -> DataFrame:
+    """Per pair of consecutive month ends: how many HCPs moved from one persona to another.
+
+    Each month's rows meet the next month's rows of the same HCP through an
+    equi-join on (HCP_ID, next month end): one partner per row, never all pairs.
+    """
+    cur = history.select("HCP_ID", F.col("as_of_date").alias("from_date"),
+                         F.col("persona").alias("from_persona"),
+                         F.last_day(F.add_months("as_of_date", 1)).alias("to_date"))
+    nxt = history.select("HCP_ID", F.col("as_of_date").alias("to_date"), F.col("persona").alias("to_persona"))
+    moved = cur.join(nxt, ["HCP_ID", "to_date"])
+    return moved.groupBy("from_date", "to_date", "from_persona", "to_persona").agg(
+        F.count(F.lit(1)).alias("hcp_count"))

@@ -377,3 +377,16 @@ def persona_backfill_monthly(spark: SparkSession, folder: str,
     out = out_path or scratch_path(spark, "persona-history")
     backfill_monthly(_feeds(spark, folder), first, last, out)
     return read_backfill(spark, out)
+
+
+def persona_transitions_monthly(spark: SparkSession, folder: str,
+                                first: datetime.date = HISTORY_FIRST_MONTH,
+                                last: datetime.date = HISTORY_LAST_MONTH) -> DataFrame:
+    """Month-over-month persona moves over the monthly history."""
+    from engagekit.plans.backfill import persona_transitions
+    return persona_transitions(persona_backfill_monthly(spark, folder, first, last))
+
+
+def email_campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign: raw funnel counts, distinct transactions and open rate."""
+    return emails.campaign_funnel(_feeds(spark, folder).emails)

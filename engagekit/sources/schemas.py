@@ -88,3 +88,10 @@ PERSONA_SCHEMA = T.StructType([
     T.StructField("tenure_days", T.IntegerType(), True),
     T.StructField("persona", T.StringType(), True),
 ])
+
+# Raw lines of landed CSV drop files.
+LANDING_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType(), False),
+    T.StructField("line_no", T.LongType(), False),
+    T.StructField("line", T.StringType(), False),
+])

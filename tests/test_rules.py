@@ -266,3 +266,22 @@ def test_unknown_keys_move_as_of_but_are_not_scored(spark):
     assert [(x.HCP_ID, x.Total_Our_Sales_24m, x.Status) for x in rows] == [("1", 0.0, "Terminated")]
     assert resolve_windows(s, kol_df(spark, []), PersonaConfig()).start_calls == D(2023, 3, 4)
     assert kol.kol_features(kol_df(spark, []), D(2020, 1, 1)).count() == 0
+
+
+def test_persona_transitions_match_brute_force(spark):
+    from engagekit.plans.backfill import persona_transitions
+    rows = [("1", D(2024, 1, 31), "At Risk"), ("1", D(2024, 2, 29), "Unknown"), ("1", D(2024, 3, 31), "Unknown"),
+            ("2", D(2024, 1, 31), "At Risk"), ("2", D(2024, 3, 31), "At Risk"),
+            ("3", D(2024, 2, 29), "High Performer"), ("3", D(2024, 3, 31), "At Risk")]
+    hist = spark.createDataFrame(rows, "HCP_ID string, as_of_date date, persona string")
+    got = {(r.from_date, r.to_date, r.from_persona, r.to_persona): r.hcp_count
+           for r in persona_transitions(hist).collect()}
+    want = {}
+    by_key = {(h, d): p for h, d, p in rows}
+    for h, d, p in rows:
+        nxt = D(d.year + (d.month == 12), d.month % 12 + 1, 1)
+        nxt = D(nxt.year + (nxt.month == 12), nxt.month % 12 + 1, 1) - dt.timedelta(days=1)
+        if (h, nxt) in by_key:
+            k = (d, nxt, p, by_key[(h, nxt)])
+            want[k] = want.get(k, 0) + 1
+    assert got == want
