@@ -30,14 +30,13 @@ def dedup_events(emails: DataFrame) -> DataFrame:
 def transaction_audit(emails: DataFrame) -> DataFrame:
     """Per (HCP_ID, transaction_id): sorted status set, first/last event, count, anomaly flag.
 
-    Exact duplicates count once. The rows are shuffled once by transaction; the
-    five-column dedup and the rollup both run on that partitioning, so the
-    dedup adds no exchange of its own. A transaction is one send and holds a
-    handful of rows, so no task sees a hot key.
+    Exact duplicates count once. Both steps aggregate before they shuffle: the
+    dedup combines copies map-side and hashes all five columns, and the rollup
+    ships one partial row per transaction and task (its status set is bounded
+    by the distinct statuses). So even a transaction, or a group of copies,
+    holding a third of all rows never lands whole in one task.
     """
-    by_txn = emails.select(*EMAIL_COLUMNS).repartition("HCP_ID", "transaction_id")
-    deduped = by_txn.dropDuplicates()
-    rolled = deduped.groupBy("HCP_ID", "transaction_id").agg(
+    rolled = dedup_events(emails).groupBy("HCP_ID", "transaction_id").agg(
         F.array_sort(F.collect_set("activity_status")).alias("statuses"),
         F.min("event_date").alias("first_event"),
         F.max("event_date").alias("last_event"),

@@ -72,27 +72,37 @@ def on_grid(lo: datetime.date) -> Column:
 
 def gap_filled(active: DataFrame, sales: DataFrame, lo: datetime.date | None,
                hi: datetime.date | None) -> DataFrame:
-    """Dense weekly series: skeleton left-joined to sales on (HCP_ID, Week_Start).
-
-    Weeks without sales give one zero row with Channel null; several sales rows
-    in a week give several rows. Sales rows off the grid cannot match, so they
-    are dropped before the shuffle. Joining on both HCP and week keeps a
-    high-volume HCP spread over many tasks.
+    """Dense weekly series: every active HCP and calendar week, with its sales rows.
+
+    Same rows as the skeleton left-joined to sales on (HCP_ID, Week_Start),
+    built skew-safely in two parts:
+      * weeks with sales: on-grid sales rows inner-joined to the active HCPs
+        (an inner join lets adaptive execution split a hot HCP on either side);
+      * weeks without sales: the skeleton anti-joined to distinct (HCP, week)
+        pairs, each giving one zero row with Channel null.
+    Several sales rows in a week give several rows; off-grid rows, unknown or
+    inactive HCPs and null keys do not appear.
     """
-    skeleton = week_skeleton(active, lo, hi)
-    if lo is None:
-        facts = sales.select(*SALES_COLUMNS).limit(0)
-    else:
-        facts = sales.select(*SALES_COLUMNS).where(
-            F.col("HCP_ID").isNotNull() & F.col("Week_Start").isNotNull() & on_grid(lo))
-    joined = skeleton.join(facts, ["HCP_ID", "Week_Start"], "left")
-    return joined.select(
+    cols = ["HCP_ID", "Week_Start", "Join_Date", "Our_Brand_Sales", "Competitor_Brand_Sales",
+            "Channel", "in_tenure"]
+    if lo is None or hi is None:
+        return active.select("HCP_ID", F.lit(None).cast("date").alias("Week_Start"), "Join_Date",
+                             F.lit(0.0).alias("Our_Brand_Sales"), F.lit(0.0).alias("Competitor_Brand_Sales"),
+                             F.lit(None).cast("string").alias("Channel"),
+                             F.lit(False).alias("in_tenure")).limit(0)
+    facts = sales.select(*SALES_COLUMNS).where(
+        F.col("HCP_ID").isNotNull() & F.col("Week_Start").isNotNull() & on_grid(lo))
+    with_sales = facts.join(active, "HCP_ID").select(
         "HCP_ID", "Week_Start", "Join_Date",
         F.coalesce(F.col("Our_Brand_Sales"), F.lit(0.0)).alias("Our_Brand_Sales"),
         F.coalesce(F.col("Competitor_Brand_Sales"), F.lit(0.0)).alias("Competitor_Brand_Sales"),
-        "Channel",
-        in_tenure("Week_Start", "Join_Date").alias("in_tenure"),
-    )
+        "Channel")
+    pairs = facts.select("HCP_ID", "Week_Start").distinct()
+    without_sales = week_skeleton(active, lo, hi).join(pairs, ["HCP_ID", "Week_Start"], "left_anti").select(
+        "HCP_ID", "Week_Start", "Join_Date", F.lit(0.0).alias("Our_Brand_Sales"),
+        F.lit(0.0).alias("Competitor_Brand_Sales"), F.lit(None).cast("string").alias("Channel"))
+    return (with_sales.unionByName(without_sales)
+            .withColumn("in_tenure", in_tenure("Week_Start", "Join_Date")).select(*cols))
 
 
 def gap_weeks_per_hcp(active: DataFrame, sales: DataFrame, lo: datetime.date | None,

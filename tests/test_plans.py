@@ -32,10 +32,15 @@ def test_window_filters_reach_the_scan(spark):
     assert "GreaterThanOrEqual(event_date" in text
 
 
-def test_transaction_audit_shuffles_once(spark):
+def test_transaction_audit_aggregates_before_each_shuffle(spark):
     feeds = load_feeds(spark, str(data_dir() / "sf0.001"))
-    text = emails.transaction_audit(feeds.emails)._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Exchange hashpartitioning") == 1
+    plan = emails.transaction_audit(feeds.emails)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    # Directly below every exchange sits a partial aggregate (map-side combine).
+    for i in exchanges:
+        assert "Aggregate" in lines[i + 1]
 
 
 def test_landing_routing_does_not_shuffle(spark):
