@@ -1,6 +1,7 @@
 """Reusable Column expressions; all are Spark built-ins, so they stay in codegen."""
 
 from engagekit.functions.columns import (
+    below_target,
     bucket_score,
     count_true,
     first_match,
@@ -10,10 +11,11 @@ from engagekit.functions.columns import (
     missing_step,
     rule_condition,
     title_case,
+    trailing,
     utc_midnight,
 )
 
 __all__ = [
-    "bucket_score", "count_true", "first_match", "guarded_ratio", "in_tenure",
-    "lookup_score", "missing_step", "rule_condition", "title_case", "utc_midnight",
+    "below_target", "bucket_score", "count_true", "first_match", "guarded_ratio", "in_tenure",
+    "lookup_score", "missing_step", "rule_condition", "title_case", "trailing", "utc_midnight",
 ]

@@ -123,3 +123,24 @@ def utc_midnight(day: datetime.date) -> Column:
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+def below_target(actual: str | Column, planned: str | Column, share: float = 0.7) -> Column:
+    """True when actual falls strictly short of ``share`` of the plan."""
+    return _c(actual) < F.lit(float(share)) * _c(planned)
+
+
+def trailing(time_col: str | Column, start: datetime.date | None,
+             end: datetime.date | None = None) -> Column:
+    """Rows dated on or after ``start`` (no upper bound unless ``end``); null dates drop out.
+
+    Dates compare as dates; for a timestamp column use the UTC-midnight bounds
+    of ``operators.emails.event_window``.
+    """
+    col = _c(time_col)
+    cond = col.isNotNull()
+    if start is not None:
+        cond = cond & (col >= F.lit(start))
+    if end is not None:
+        cond = cond & (col <= F.lit(end))
+    return cond

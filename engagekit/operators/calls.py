@@ -11,23 +11,14 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.functions import guarded_ratio
+from engagekit.functions import below_target, guarded_ratio, trailing
 
 PLANNED, ACTUAL = "Planned", "Actual"
 
 
-def _date_window(start: datetime.date | None, end: datetime.date | None) -> Column:
-    cond = F.lit(True)
-    if start is not None:
-        cond = F.col("Date").isNotNull() & (F.col("Date") >= F.lit(start))
-    if end is not None:
-        cond = cond & (F.col("Date") <= F.lit(end))
-    return cond
-
-
 def plan_vs_actual(calls: DataFrame, keys: Sequence[str], planned_name: str, actual_name: str,
                    start: datetime.date | None = None,
                    end: datetime.date | None = None) -> DataFrame:
@@ -43,7 +34,8 @@ def plan_vs_actual(calls: DataFrame, keys: Sequence[str], planned_name: str, act
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     side = F.when(any_null, rt).alias("_side")
-    src = calls.where(rt.isin(PLANNED, ACTUAL) & _date_window(start, end))
+    window = trailing("Date", start, end) if start is not None or end is not None else F.lit(True)
+    src = calls.where(rt.isin(PLANNED, ACTUAL) & window)
     agg = src.groupBy(*keys, side).agg(
         F.sum(F.when(rt == PLANNED, F.coalesce(F.col("Planned_Calls"), F.lit(0.0)))).alias(planned_name),
         F.sum(F.when(rt == ACTUAL, F.coalesce(F.col("Actual_Calls"), F.lit(0.0)))).alias(actual_name),
@@ -64,7 +56,7 @@ def quarterly_attainment(calls: DataFrame) -> DataFrame:
     return q.select(
         "HCP_ID", "Quarter", "Planned_Calls_Quarter", "Actual_Calls_Quarter",
         guarded_ratio("Actual_Calls_Quarter", "Planned_Calls_Quarter", 100.0).alias("call_attainment_pct"),
-        (F.col("Actual_Calls_Quarter") < F.lit(0.7) * F.col("Planned_Calls_Quarter")).alias("flag_below_70pct"),
+        below_target("Actual_Calls_Quarter", "Planned_Calls_Quarter", 0.7).alias("flag_below_70pct"),
     )
 
 

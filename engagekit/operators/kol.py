@@ -7,6 +7,8 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from engagekit.functions import trailing
+
 
 def kol_features(kol: DataFrame, start: datetime.date, end: datetime.date | None = None) -> DataFrame:
     """Per HCP: attendance rows (not distinct events) and the latest event date in the window.
@@ -14,10 +16,7 @@ def kol_features(kol: DataFrame, start: datetime.date, end: datetime.date | None
     The window has no upper bound unless ``end`` is given, so events scheduled
     after the as-of date count.
     """
-    cond = F.col("Event_Date").isNotNull() & (F.col("Event_Date") >= F.lit(start))
-    if end is not None:
-        cond = cond & (F.col("Event_Date") <= F.lit(end))
-    return (kol.where(cond).groupBy("HCP_ID").agg(
+    return (kol.where(trailing("Event_Date", start, end)).groupBy("HCP_ID").agg(
         F.count(F.lit(1)).alias("KOL_Count_24m"),
         F.max("Event_Date").alias("Last_KOL_Event_Date")))
 

@@ -14,7 +14,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.functions import in_tenure
+from engagekit.functions import in_tenure, trailing
 
 SALES_COLUMNS = ["HCP_ID", "Week_Start", "Our_Brand_Sales", "Competitor_Brand_Sales", "Channel"]
 
@@ -27,10 +27,7 @@ def sales_features(sales: DataFrame, start: datetime.date,
     Raw rows count, repeats and corrections included; the mean and deviation
     run over rows with a non-null amount, not over calendar weeks.
     """
-    cond = F.col("Week_Start").isNotNull() & (F.col("Week_Start") >= F.lit(start))
-    if end is not None:
-        cond = cond & (F.col("Week_Start") <= F.lit(end))
-    return sales.where(cond).groupBy("HCP_ID").agg(
+    return sales.where(trailing("Week_Start", start, end)).groupBy("HCP_ID").agg(
         F.sum("Our_Brand_Sales").alias("Total_Our_Sales_24m"),
         F.sum("Competitor_Brand_Sales").alias("Total_Competitor_Sales_24m"),
         F.avg("Our_Brand_Sales").alias("Avg_Weekly_Our_Sales_24m"),
