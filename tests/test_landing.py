@@ -71,7 +71,7 @@ def kinds(feed):
     return [f.dataType.simpleString() for f in FEED_SCHEMAS[feed].fields]
 
 
-def reference_rows(lines: pd.DataFrame, feed: str):
+def expected_rows(lines: pd.DataFrame, feed: str):
     header = ",".join(f.name for f in FEED_SCHEMAS[feed].fields)
     out = []
     for r in lines.itertuples(index=False):
@@ -84,7 +84,7 @@ def reference_rows(lines: pd.DataFrame, feed: str):
     return out
 
 
-def reference_validation(lines: pd.DataFrame):
+def expected_validation(lines: pd.DataFrame):
     out = []
     for r in lines.itertuples(index=False):
         feed = r.file_name.rsplit("_", 1)[0]
@@ -141,14 +141,14 @@ def all_lines(odd_lines):
 def test_parse_matches_rules(spark, all_lines, feed):
     df = spark.createDataFrame(all_lines, "file_name string, line_no bigint, line string")
     got = spark_rows(landing.parse_feed(df, feed))
-    want = (reference_rows(all_lines, feed), got[1])
+    want = (expected_rows(all_lines, feed), got[1])
     assert_same(got, want)
 
 
 def test_validation_matches_rules(spark, all_lines):
     df = spark.createDataFrame(all_lines, "file_name string, line_no bigint, line string")
     got = spark_rows(landing.validate(df).drop("line"))
-    want = (reference_validation(all_lines), got[1])
+    want = (expected_validation(all_lines), got[1])
     assert_same(got, want)
 
 

@@ -1,4 +1,4 @@
-"""Each batch job against its reference SQL, run by DuckDB over the same tables."""
+"""Each batch job against an SQL statement of the same result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql_statement(spark, name, folder):
     path = data_dir() / folder
     con = duck_for(path)
     want = duck_rows(con, (SQL_DIR / f"{name}.sql").read_text())
