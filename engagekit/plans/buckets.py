@@ -72,11 +72,11 @@ def merge_buckets(buckets: DataFrame) -> DataFrame:
 
 def as_of_from_buckets(buckets: DataFrame) -> datetime.date:
     """Later of the last sales day and the last KOL day; today when there is no sales day."""
-    row = buckets.agg(F.max(F.when(F.col("sales_rows") > 0, F.col("day"))).alias("s"),
-                      F.max(F.when(F.col("kol_rows") > 0, F.col("day"))).alias("k")).first()
-    if row["s"] is None:
-        return datetime.date.today()
-    return max(d for d in (row["s"], row["k"]) if d is not None)
+    s, k = F.col("s"), F.col("k")
+    return (buckets.agg(F.max(F.when(F.col("sales_rows") > 0, F.col("day"))).alias("s"),
+                        F.max(F.when(F.col("kol_rows") > 0, F.col("day"))).alias("k"))
+            .select(F.when(s.isNull(), F.current_date()).otherwise(F.greatest(s, k)).alias("d"))
+            .first()["d"])
 
 
 def score_as_of(buckets: DataFrame, canonical: DataFrame, dates: Sequence[datetime.date],
