@@ -5,6 +5,7 @@ Commands:
   report    run one batch report by name and write it as Parquet or CSV
   backfill  write monthly persona history, one partition per month end
   ingest    run the landed-file ingest stream until no new files remain
+  route     validate and route a folder of landed lines once (batch)
 """
 
 from __future__ import annotations
@@ -71,6 +72,10 @@ def main(argv=None) -> None:
     i.add_argument("--out", required=True)
     i.add_argument("--checkpoint", required=True)
 
+    rt = sub.add_parser("route", help="validate and route landed lines once")
+    rt.add_argument("--landing", required=True)
+    rt.add_argument("--out", required=True)
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"engagekit-{args.command}").getOrCreate()
 
@@ -93,6 +98,9 @@ def main(argv=None) -> None:
         from engagekit.streaming import landing_ingest
         lines = spark.readStream.schema(LANDING_SCHEMA).parquet(args.landing)
         landing_ingest.start(lines, args.out, args.checkpoint).awaitTermination()
+    elif args.command == "route":
+        from engagekit.streaming import landing_ingest
+        landing_ingest.route_once(spark.read.parquet(args.landing), args.out)
 
 
 if __name__ == "__main__":

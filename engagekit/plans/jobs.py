@@ -19,10 +19,12 @@ from engagekit.config import SWAPPED_RULES, PersonaConfig
 from engagekit.operators import audit, calls, emails, kol, roster, sales, scoring
 from engagekit.operators.asof import as_of_frame, resolve_windows
 from engagekit.operators.quantiles import approx_cut_points, exact_cut_points
+from engagekit.plans.backfill import backfill_monthly, persona_transitions, read_backfill
 from engagekit.plans.features import feature_table as build_feature_table
 from engagekit.plans.persona import persona_as_of, run_personas
-from engagekit.session import reliable_checkpoint
-from engagekit.sources.tables import Feeds, load_feeds
+from engagekit.session import reliable_checkpoint, scratch_path
+from engagekit.sources.landing import parse_feed, validate
+from engagekit.sources.tables import Feeds, load_feeds, read_table
 
 EXACT = PersonaConfig(exact_cuts=True)
 
@@ -317,43 +319,36 @@ def label_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- landed CSV lines -------------------------------------------------------
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    from engagekit.sources.tables import read_table
     return read_table(spark, folder, "landing_lines")
 
 
 def landing_roster_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed roster rows from landed roster CSV lines."""
-    from engagekit.sources.landing import parse_feed
     return parse_feed(_landing(spark, folder), "hcp_demographics")
 
 
 def landing_sales_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed weekly-sales rows from landed CSV lines."""
-    from engagekit.sources.landing import parse_feed
     return parse_feed(_landing(spark, folder), "sales_weekly")
 
 
 def landing_email_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed email-event rows from landed CSV lines."""
-    from engagekit.sources.landing import parse_feed
     return parse_feed(_landing(spark, folder), "email_activity")
 
 
 def landing_calls_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed call rows from landed CSV lines."""
-    from engagekit.sources.landing import parse_feed
     return parse_feed(_landing(spark, folder), "calls")
 
 
 def landing_kol_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed KOL attendance rows from landed CSV lines."""
-    from engagekit.sources.landing import parse_feed
     return parse_feed(_landing(spark, folder), "kol_events")
 
 
 def landing_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Validation verdict for every landed data line of all five feeds."""
-    from engagekit.sources.landing import validate
     return validate(_landing(spark, folder)).drop("line")
 
 
@@ -372,8 +367,6 @@ def persona_backfill_monthly(spark: SparkSession, folder: str,
     Without ``out_path`` the history goes to a fresh folder under the
     session's checkpoint directory.
     """
-    from engagekit.plans.backfill import backfill_monthly, read_backfill
-    from engagekit.session import scratch_path
     out = out_path or scratch_path(spark, "persona-history")
     backfill_monthly(_feeds(spark, folder), first, last, out)
     return read_backfill(spark, out)
@@ -383,7 +376,6 @@ def persona_transitions_monthly(spark: SparkSession, folder: str,
                                 first: datetime.date = HISTORY_FIRST_MONTH,
                                 last: datetime.date = HISTORY_LAST_MONTH) -> DataFrame:
     """Month-over-month persona moves over the monthly history."""
-    from engagekit.plans.backfill import persona_transitions
     return persona_transitions(persona_backfill_monthly(spark, folder, first, last))
 
 

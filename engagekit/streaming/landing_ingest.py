@@ -53,3 +53,20 @@ def read_validation(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_typed(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/typed/{feed}").drop("batch_id")
+
+
+def route_once(lines: DataFrame, out_dir: str, run_id: int = 0) -> None:
+    """Batch form of the ingest: validate and route every given line once.
+
+    Writes the same four outputs as the stream, under ``batch_id=<run_id>``;
+    running it again with the same id replaces that run's output.
+    """
+    batch_router(out_dir)(lines, run_id)
+
+
+def read_file_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/file_counts").drop("batch_id")
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine").drop("batch_id")

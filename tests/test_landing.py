@@ -164,3 +164,18 @@ def test_edge_values(spark):
     assert rows[8]["Our_Brand_Sales"] is None
     ev = {r["line_no"]: r["event_date"] for r in landing.parse_feed(df, "email_activity").collect()}
     assert ev[2] is not None and ev[3] is None and ev[4] is None and ev[6] is None
+
+
+def test_route_once_writes_typed_quarantine_and_counts(spark, all_lines, tmp_path):
+    from engagekit.streaming import landing_ingest
+    df = spark.createDataFrame(all_lines, "file_name string, line_no bigint, line string")
+    out = str(tmp_path / "routed")
+    landing_ingest.route_once(df, out)
+    landing_ingest.route_once(df, out)  # a re-run replaces its own output
+    checked = landing.validate(df)
+    n_valid = checked.where("valid").count()
+    n_bad = checked.where("NOT valid").count()
+    typed = sum(landing_ingest.read_typed(spark, out, f).count() for f in FEED_SCHEMAS)
+    assert typed == n_valid and landing_ingest.read_quarantine(spark, out).count() == n_bad
+    counts = landing_ingest.read_file_counts(spark, out).groupBy().sum().first()
+    assert (counts[0], counts[1]) == (n_valid, n_bad)
