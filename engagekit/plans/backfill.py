@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from engagekit.config import PersonaConfig
 from engagekit.operators.roster import canonical_roster
-from engagekit.plans.buckets import daily_buckets, score_as_of
+from engagekit.plans.buckets import daily_buckets, score_as_of, widest_start
 from engagekit.sources.schemas import PERSONA_COLUMNS
 from engagekit.sources.tables import Feeds
 
@@ -56,7 +56,8 @@ def backfill_monthly(feeds: Feeds, first: datetime.date, last: datetime.date, ou
     todo = [d for d in wanted if d not in _committed_months(spark, out_path)]
     if not todo:
         return []
-    scored = score_as_of(daily_buckets(feeds), canonical_roster(feeds.roster), todo, config, capped=True)
+    buckets = daily_buckets(feeds, since=widest_start(todo, config), until=max(todo))
+    scored = score_as_of(buckets, canonical_roster(feeds.roster), todo, config, capped=True)
     (scored.select("as_of_date", *PERSONA_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(out_path))
     return todo

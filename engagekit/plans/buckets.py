@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.config import PersonaConfig
+from engagekit.functions import trailing, utc_midnight
 from engagekit.operators.asof import months_before
 from engagekit.operators.calls import ACTUAL, PLANNED
 from engagekit.operators.quantiles import exact_cut_points
@@ -40,17 +41,30 @@ def _shape(df: DataFrame, **cols) -> DataFrame:
         "double" if m in ("our_sum", "planned", "actual") else "bigint").alias(m) for m in MEASURES])
 
 
-def daily_buckets(feeds: Feeds) -> DataFrame:
-    """Fold the four activity feeds into daily buckets (one shuffle, partial aggregation first)."""
-    sales = feeds.sales.where(F.col("Week_Start").isNotNull()).withColumn("day", F.col("Week_Start"))
+def daily_buckets(feeds: Feeds, since: datetime.date | None = None,
+                  until: datetime.date | None = None) -> DataFrame:
+    """Fold the four activity feeds into daily buckets (one shuffle, partial aggregation first).
+
+    ``since`` / ``until`` keep only days in that range (inclusive); they are
+    literal filters on each feed's date, so they reach the Parquet scans. A
+    history run passes its widest window; a live table, which must also find
+    the as-of date, passes neither.
+    """
+    def dated(df: DataFrame, col: str) -> DataFrame:
+        return df.where(trailing(col, since, until))
+
+    sales = dated(feeds.sales, "Week_Start").withColumn("day", F.col("Week_Start"))
     email_day = F.to_date(F.to_utc_timestamp(F.col("event_date"), F.current_timezone()))
-    emails = (feeds.emails.where(F.col("event_date").isNotNull()
-                                 & F.col("activity_status").isin("Delivered", "Opened"))
-              .withColumn("day", email_day))
-    kol = feeds.kol.where(F.col("Event_Date").isNotNull()).withColumn("day", F.col("Event_Date"))
+    emails = feeds.emails.where(F.col("event_date").isNotNull()
+                                & F.col("activity_status").isin("Delivered", "Opened"))
+    if since is not None:
+        emails = emails.where(F.col("event_date") >= utc_midnight(since))
+    if until is not None:
+        emails = emails.where(F.col("event_date") < utc_midnight(until + datetime.timedelta(days=1)))
+    emails = emails.withColumn("day", email_day)
+    kol = dated(feeds.kol, "Event_Date").withColumn("day", F.col("Event_Date"))
     rt = F.col("Record_Type")
-    calls = (feeds.calls.where(F.col("Date").isNotNull() & rt.isin(PLANNED, ACTUAL))
-             .withColumn("day", F.col("Date")))
+    calls = dated(feeds.calls.where(rt.isin(PLANNED, ACTUAL)), "Date").withColumn("day", F.col("Date"))
     parts = [
         _shape(sales, sales_rows=F.lit(1), our_sum=F.col("Our_Brand_Sales")),
         _shape(emails, delivered=(F.col("activity_status") == "Delivered").cast("int"),
@@ -79,6 +93,12 @@ def as_of_from_buckets(buckets: DataFrame) -> datetime.date:
             .first()["d"])
 
 
+def widest_start(dates: Sequence[datetime.date], config: PersonaConfig) -> datetime.date:
+    """Earliest day any window of any of ``dates`` can reach."""
+    return min(months_before(d, m) for d in dates
+               for m in (config.sales_months, config.email_months, config.kol_months, config.call_months))
+
+
 def score_as_of(buckets: DataFrame, canonical: DataFrame, dates: Sequence[datetime.date],
                 config: PersonaConfig, capped: bool) -> DataFrame:
     """Persona rows for every as-of date in ``dates``, with exact cut points per date.
@@ -98,8 +118,7 @@ def score_as_of(buckets: DataFrame, canonical: DataFrame, dates: Sequence[dateti
             F.lit(months_before(d, config.kol_months)).alias("s_kol"),
             F.lit(months_before(d, config.call_months)).alias("s_calls"),
             F.lit(d if capped else datetime.date(9999, 12, 31)).alias("end")))
-    widest = min(min(months_before(d, m) for m in (config.sales_months, config.email_months,
-                                                   config.kol_months, config.call_months)) for d in dates)
+    widest = widest_start(dates, config)
     day = F.col("day")
     hits = F.filter(F.array(*targets), lambda t: (day >= F.least(t["s_sales"], t["s_email"], t["s_kol"],
                                                                  t["s_calls"])) & (day <= t["end"]))
