@@ -22,3 +22,16 @@ def test_matches_sql_statement(spark, name, folder):
     want = duck_rows(con, (SQL_DIR / f"{name}.sql").read_text())
     got = spark_rows(getattr(jobs, name)(spark, str(path)))
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("name", ["email_status_counts_24m", "persona_as_of_date", "persona_backfill_monthly"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    path = data_dir() / "sf0.01"
+    want = duck_rows(duck_for(path), (SQL_DIR / f"{name}.sql").read_text())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(getattr(jobs, name)(spark, str(path)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same(got, want)
