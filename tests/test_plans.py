@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from engagekit.operators import emails, roster, sales
@@ -59,3 +61,15 @@ def test_building_transforms_starts_no_job(spark):
     emails.engagement(feeds.emails, None)
     sales.duplicate_weeks(feeds.sales)
     assert tracker.getJobIdsForGroup("lazy-check") == []
+
+
+ALL_JOBS = [p.stem for p in Path(jobs.__file__).parent.glob("*.sql")] + [
+    "landing_roster_parse", "landing_sales_parse", "landing_email_parse", "landing_calls_parse",
+    "landing_kol_parse", "landing_validation_quarantine", "sales_cut_points_approx", "persona_table",
+    "persona_transitions_monthly"]
+
+
+@pytest.mark.parametrize("name", sorted(set(ALL_JOBS)))
+def test_no_cross_joins(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, str(data_dir() / "sf0.001")))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
