@@ -19,6 +19,7 @@ from engagekit.config import SWAPPED_RULES, PersonaConfig
 from engagekit.plans import jobs
 from engagekit.plans.backfill import backfill_monthly
 from engagekit.plans.persona import run_personas
+from engagekit.session import input_bytes, suggested_shuffle_partitions
 from engagekit.sources import files
 from engagekit.sources.tables import Feeds, load_feeds
 
@@ -35,6 +36,15 @@ def _inputs(p: argparse.ArgumentParser) -> None:
     p.add_argument("--tables", help="folder of Parquet tables named after the feeds")
     for name in ("roster", "sales", "emails", "calls", "kol"):
         p.add_argument(f"--{name}", help=f"{name} CSV file(s) or folder, declared schema")
+    p.add_argument("--size-shuffles", action="store_true",
+                   help="set spark.sql.shuffle.partitions from the input size (about 128 MB each)")
+
+
+def _size_shuffles(spark: SparkSession, args) -> None:
+    paths = [args.tables] if args.tables else [getattr(args, n) for n in ("roster", "sales", "emails",
+                                                                          "calls", "kol")]
+    total = input_bytes(spark, [p for p in paths if p])
+    spark.conf.set("spark.sql.shuffle.partitions", str(suggested_shuffle_partitions(total)))
 
 
 def _date(text: str) -> datetime.date:
@@ -78,6 +88,8 @@ def main(argv=None) -> None:
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"engagekit-{args.command}").getOrCreate()
+    if getattr(args, "size_shuffles", False):
+        _size_shuffles(spark, args)
 
     if args.command == "persona":
         cfg = PersonaConfig(as_of=args.as_of, cap_at_as_of=args.cap_at_as_of, exact_cuts=args.exact_cuts,

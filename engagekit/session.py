@@ -39,3 +39,26 @@ def reliable_checkpoint(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total on-disk size of the given files or folders (a metadata listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return total
+
+
+def suggested_shuffle_partitions(total_bytes: int, target_bytes: int = 128 * 1024 * 1024,
+                                 minimum: int = 8) -> int:
+    """Shuffle partition count that keeps each partition near ``target_bytes`` of input.
+
+    Adaptive execution then coalesces partitions that come out smaller, so
+    erring high is cheap while erring low risks spills.
+    """
+    return max(minimum, -(-total_bytes // target_bytes))

@@ -29,3 +29,11 @@ def test_report_command(spark, tmp_path):
     out = str(tmp_path / "r")
     main(["report", "kol_event_attendance", "--tables", str(data_dir() / "sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_shuffle_sizing_follows_input_size(spark):
+    from engagekit.session import input_bytes, suggested_shuffle_partitions
+    size = input_bytes(spark, [str(data_dir() / "sf0.1")])
+    assert size > 0
+    assert suggested_shuffle_partitions(size) == max(8, -(-size // (128 * 1024 * 1024)))
+    assert suggested_shuffle_partitions(10 * 1024 ** 4) == 81920
