@@ -26,9 +26,12 @@ from pyspark.sql import types as T
 
 from engagekit.sources.schemas import FEED_SCHEMAS
 
-# Comma followed by an even number of quotes up to the end of the line: a
-# comma outside any quoted field.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: any run of quoted chunks ("..."; an unclosed
+# quote runs to the end of the line) and characters other than quotes and
+# commas. The line gets a leading comma so that every field, the first
+# included, is matched together with its delimiter: fields come out left to
+# right in one linear pass (possessive quantifiers never backtrack).
+_FIELD = r',((?:"[^"]*+"|"[^"]*+$|[^",]++)*+)'
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?)$"
 _NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?$"
@@ -46,7 +49,7 @@ def feed_of(file_name: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """Fields of a line as stored (quotes still on), split at commas outside quotes."""
-    return F.split(line, _SPLIT, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

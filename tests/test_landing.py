@@ -123,6 +123,10 @@ EDGE_LINES = [
     ("email_activity_0000009.csv", 6, "1,T1,2024-01-01,Sent,C1"),
     ("calls_0000009.csv", 2, " 7,2024-01-01,Planned,1.5,,x,2024-Q1,extra"),
     ("kol_events_0000009.csv", 2, '9,EV-1,"Web, ""inar""",2024-12-31,"T",V'),
+    ("kol_events_0000009.csv", 3, "7,EV-2,Webinar,2024-01-01," + "x," * 5000 + "end"),
+    ("calls_0000009.csv", 3, '5,2024-01-01,Actual,,2,"open quote, never closed,Q'),
+    ("calls_0000009.csv", 4, ',,'),
+    ("calls_0000009.csv", 5, 'a"b,c"d,2024-01-01,Actual,,1,x,Q'),
 ]
 
 
