@@ -7,6 +7,8 @@ import math
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from engagekit.config import SWAPPED_RULES, PersonaConfig
 from engagekit.functions import first_match
@@ -285,3 +287,20 @@ def test_persona_transitions_match_brute_force(spark):
             k = (d, nxt, p, by_key[(h, nxt)])
             want[k] = want.get(k, 0) + 1
     assert got == want
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.integers(-5, 40).map(float)), min_size=1, max_size=80),
+       parts=st.integers(1, 9), groups=st.integers(1, 3))
+def test_exact_cuts_match_brute_force_for_any_input(spark, values, parts, groups):
+    rows = [(f"g{i % groups}", v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(parts)
+    probs = (0.2, 0.4, 0.6, 0.8)
+    got = {(r.g, r.percentile): r.cut_point
+           for r in exact_cut_points(df, "v", probs, ["g"], num_partitions=parts).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        present = [v for k, v in rows if k == g and v is not None]
+        if present:
+            want.update({(g, p): brute_cut(present, p) for p in probs})
+    assert got == want
