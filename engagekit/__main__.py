@@ -87,6 +87,11 @@ def main(argv=None) -> None:
     rt.add_argument("--out", required=True)
 
     args = parser.parse_args(argv)
+    if args.command in ("persona", "backfill") and not args.tables:
+        missing = [n for n in ("roster", "sales", "emails", "calls", "kol") if not getattr(args, n)]
+        if missing:
+            parser.error("give --tables, or all five CSV inputs (missing: "
+                         + ", ".join(f"--{n}" for n in missing) + ")")
     spark = SparkSession.builder.appName(f"engagekit-{args.command}").getOrCreate()
     if getattr(args, "size_shuffles", False):
         _size_shuffles(spark, args)

@@ -37,3 +37,9 @@ def test_shuffle_sizing_follows_input_size(spark):
     assert size > 0
     assert suggested_shuffle_partitions(size) == max(8, -(-size // (128 * 1024 * 1024)))
     assert suggested_shuffle_partitions(10 * 1024 ** 4) == 81920
+
+
+def test_missing_inputs_are_a_usage_error(tmp_path):
+    import pytest
+    with pytest.raises(SystemExit):
+        main(["persona", "--roster", "r.csv", "--parquet-out", str(tmp_path / "p"), "--csv-out", str(tmp_path / "c")])
