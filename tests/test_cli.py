@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from engagekit.__main__ import main
 from engagekit.config import PersonaConfig
 from engagekit.plans.persona import persona_table
@@ -40,6 +42,5 @@ def test_shuffle_sizing_follows_input_size(spark):
 
 
 def test_missing_inputs_are_a_usage_error(tmp_path):
-    import pytest
     with pytest.raises(SystemExit):
         main(["persona", "--roster", "r.csv", "--parquet-out", str(tmp_path / "p"), "--csv-out", str(tmp_path / "c")])
