@@ -75,8 +75,10 @@ def gap_filled(active: DataFrame, sales: DataFrame, lo: datetime.date | None,
     built skew-safely in two parts:
       * weeks with sales: on-grid sales rows inner-joined to the active HCPs
         (an inner join lets adaptive execution split a hot HCP on either side);
-      * weeks without sales: the skeleton anti-joined to distinct (HCP, week)
-        pairs, each giving one zero row with Channel null.
+      * weeks without sales: each HCP's set of weeks with sales (at most one
+        entry per calendar week, whatever the row count) joins its roster row,
+        and the missing weeks are generated after the join, so the dense
+        skeleton is never shuffled. Each gives one zero row with Channel null.
     Several sales rows in a week give several rows; off-grid rows, unknown or
     inactive HCPs and null keys do not appear.
     """
@@ -94,9 +96,11 @@ def gap_filled(active: DataFrame, sales: DataFrame, lo: datetime.date | None,
         F.coalesce(F.col("Our_Brand_Sales"), F.lit(0.0)).alias("Our_Brand_Sales"),
         F.coalesce(F.col("Competitor_Brand_Sales"), F.lit(0.0)).alias("Competitor_Brand_Sales"),
         "Channel")
-    pairs = facts.select("HCP_ID", "Week_Start").distinct()
-    without_sales = week_skeleton(active, lo, hi).join(pairs, ["HCP_ID", "Week_Start"], "left_anti").select(
-        "HCP_ID", "Week_Start", "Join_Date", F.lit(0.0).alias("Our_Brand_Sales"),
+    have = facts.groupBy("HCP_ID").agg(F.collect_set("Week_Start").alias("_have"))
+    have_weeks = F.coalesce(F.col("_have"), F.array().cast("array<date>"))
+    missing = F.filter(_weeks(lo, hi), lambda w: ~F.array_contains(have_weeks, w))
+    without_sales = active.join(have, "HCP_ID", "left").select(
+        "HCP_ID", F.explode(missing).alias("Week_Start"), "Join_Date", F.lit(0.0).alias("Our_Brand_Sales"),
         F.lit(0.0).alias("Competitor_Brand_Sales"), F.lit(None).cast("string").alias("Channel"))
     return (with_sales.unionByName(without_sales)
             .withColumn("in_tenure", in_tenure("Week_Start", "Join_Date")).select(*cols))
