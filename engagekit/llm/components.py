@@ -1,0 +1,41 @@
+"""Connected components of an edge table by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from engagekit.session import reliable_checkpoint
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on its smallest neighbour or itself."""
+    both = edges.union(edges.select("b", "a"))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(least.toDF("a", "b")).where("a <> b")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (a, b); root is the component's smallest node.
+
+    Each pass is written to the shared checkpoint folder, so a lost executor costs one
+    pass at most. Only counts and checksums reach the driver. Ends when a pass changes
+    nothing, after a number of passes that grows with the logarithm of the table.
+    """
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
+    before = None
+    while True:
+        edges = reliable_checkpoint(small_star(large_star(edges).distinct()).distinct(), "stars")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return nodes.union(edges.select("b", "b").distinct())
