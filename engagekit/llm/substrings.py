@@ -74,10 +74,12 @@ def super_kmers(text: bytes) -> Iterator[tuple[int, int, bytes]]:
             yield at, int(least[start]), b" ".join(words[at:last])
 
 
-def pack(rows: list[tuple[bytes, int, int]]) -> bytes:
-    """Packed strings with their first and last document as a compressed Arrow stream."""
-    table = pa.table(dict(zip(("text", "first", "last"), map(list, zip(*rows)))),
-                     schema=pa.schema({"text": pa.binary(), "first": pa.int64(), "last": pa.int64()}))
+PACKED = pa.schema({"text": pa.binary(), "minimiser": pa.uint64(), "first": pa.int64(), "last": pa.int64()})
+
+
+def pack(rows: list[tuple[bytes, int, int, int]]) -> bytes:
+    """Packed strings with minimiser, first and last document as a compressed Arrow stream."""
+    table = pa.table(dict(zip(PACKED.names, map(list, zip(*rows)))), schema=PACKED)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_table(table)
@@ -88,8 +90,8 @@ def to_buckets(buckets: int):
     """The packed strings of (key, text) rows, one compressed row per chunk and bucket."""
     def send(seen: dict[bytes, list[int]]) -> Iterator[pa.RecordBatch]:
         by_bucket = defaultdict(list)
-        for packed, (bucket, first, last) in seen.items():
-            by_bucket[bucket].append((packed, first, last))
+        for packed, (minimiser, first, last) in seen.items():
+            by_bucket[minimiser % buckets].append((packed, minimiser, first, last))
         for bucket, rows in by_bucket.items():
             yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([pack(rows)])],
                                              names=["bucket", "packed"])
@@ -102,7 +104,7 @@ def to_buckets(buckets: int):
                 for _, minimiser, packed in super_kmers(text):
                     known = seen.get(packed)
                     if known is None:
-                        seen[packed] = [minimiser % buckets, key, key]
+                        seen[packed] = [minimiser, key, key]
                         size += len(packed)
                     else:
                         known[1], known[2] = min(known[1], key), max(known[2], key)
@@ -141,18 +143,25 @@ def first_documents(ids: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np
     return least
 
 
+OWNERS = pa.schema({"packed": pa.binary(), "from_window": pa.int64(), "to_window": pa.int64(), "owner": pa.int64()})
+
+
 def owners_of(packed: list[bytes]) -> pa.Table:
     """(packed, from_window, to_window, owner): who holds windows first, where it matters.
 
     One row for each run of windows with one owner in a packed string that some later
     document holds as well; ``packed`` is the string's digest.
     """
+    rows = pa.concat_tables(pa.ipc.open_stream(blob).read_all() for blob in packed)
+    # Equal windows have equal minimisers, so a string alone with its own has no partner.
+    _, group, sizes = np.unique(rows["minimiser"].to_numpy(), return_inverse=True, return_counts=True)
+    shared = (sizes[group] > 1) | (rows["first"].to_numpy() < rows["last"].to_numpy())
     known: dict[bytes, tuple[int, int]] = {}
-    for blob in packed:
-        part = pa.ipc.open_stream(blob).read_all()
-        for text, first, last in zip(*(c.to_pylist() for c in part.columns)):
-            old = known.get(text)
-            known[text] = (first, last) if old is None else (min(first, old[0]), max(last, old[1]))
+    for text, first, last in zip(*(c.to_pylist() for c in rows.drop("minimiser").filter(pa.array(shared)).columns)):
+        old = known.get(text)
+        known[text] = (first, last) if old is None else (min(first, old[0]), max(last, old[1]))
+    if not known:
+        return OWNERS.empty_table()
     texts = list(known)
     first, last = np.array(list(known.values()), np.int64).T
     number: defaultdict[bytes, int] = defaultdict()
@@ -168,8 +177,8 @@ def owners_of(packed: list[bytes]) -> pa.Table:
     ends = within[np.r_[heads[1:], len(of)] - 1]
     use = owner[heads] < last[of[heads]]
     heads, ends = heads[use], ends[use]
-    return pa.table({"packed": pa.array([digest(texts[i]) for i in of[heads].tolist()], pa.binary()),
-                     "from_window": within[heads], "to_window": ends, "owner": owner[heads]})
+    return pa.table([[digest(texts[i]) for i in of[heads].tolist()], within[heads], ends, owner[heads]],
+                    schema=OWNERS)
 
 
 def digest(packed: bytes) -> bytes:
