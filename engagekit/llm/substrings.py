@@ -27,7 +27,7 @@ from engagekit.session import reliable_checkpoint
 WINDOW = 50
 #: Words of the runs whose hashes compete for minimiser; a repeated line that is
 #: shorter than this can't draw the windows of all its documents into one bucket.
-RUN = 16
+RUN = 14
 #: Windows of one packed string at most, for texts that repeat one run endlessly.
 MAX_STRETCH = 256
 #: Packed text that a task gathers before it sends it, and that a bucket gets about.
@@ -74,14 +74,16 @@ def super_kmers(text: bytes) -> Iterator[tuple[int, int, bytes]]:
             yield at, int(least[start]), b" ".join(words[at:last])
 
 
-PACKED = pa.schema({"text": pa.binary(), "minimiser": pa.uint64(), "first": pa.int64(), "last": pa.int64()})
+PACKED = pa.schema({"text": pa.binary(), "minimiser": pa.uint32(), "first": pa.int64(), "last": pa.int64()})
+#: A bucket's texts go over the network and to disk, which takes longer than this level does.
+CODEC = {"compression": "zstd", "compression_level": 5}
 
 
 def pack(rows: list[tuple[bytes, int, int, int]]) -> bytes:
-    """Packed strings with minimiser, first and last document as a compressed Arrow stream."""
+    """Packed strings with part of the minimiser, first and last document as a compressed Arrow stream."""
     table = pa.table(dict(zip(PACKED.names, map(list, zip(*rows)))), schema=PACKED)
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec(**CODEC))) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 
@@ -91,7 +93,7 @@ def to_buckets(buckets: int):
     def send(seen: dict[bytes, list[int]]) -> Iterator[pa.RecordBatch]:
         by_bucket = defaultdict(list)
         for packed, (minimiser, first, last) in seen.items():
-            by_bucket[minimiser % buckets].append((packed, minimiser, first, last))
+            by_bucket[minimiser % buckets].append((packed, minimiser >> 32, first, last))
         for bucket, rows in by_bucket.items():
             yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([pack(rows)])],
                                              names=["bucket", "packed"])
