@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagekit.session import reliable_checkpoint
+
 
 def exact_cut_points(df: DataFrame, value_col: str, probs: Sequence[float],
                      group_cols: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
@@ -38,8 +40,10 @@ def exact_cut_points(df: DataFrame, value_col: str, probs: Sequence[float],
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = (df.where(F.col(value_col).isNotNull())
                .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_cnt")))
-    ranged = (counted.repartitionByRange(parts, *[F.col(c) for c in g], F.col(value_col))
-              .withColumn("_part", F.spark_partition_id()))
+    # Written once: a second range partitioning could put the borders elsewhere.
+    ranged = reliable_checkpoint(
+        counted.repartitionByRange(parts, *[F.col(c) for c in g], F.col(value_col))
+        .withColumn("_part", F.spark_partition_id()), "ranks")
     # Per (group, partition) totals: at most groups x partitions rows.
     sizes = ranged.groupBy(*g, "_part").agg(F.sum("_cnt").alias("_psize"))
     gw = Window.partitionBy(*g).orderBy("_part")
@@ -80,8 +84,10 @@ def approx_cut_points(df: DataFrame, value_col: str, probs: Sequence[float],
 
 
 def cut_values(cuts: DataFrame, probs: Sequence[float]) -> list[float]:
-    """Collect the (few) cut points in probability order; missing ones become 0.0."""
+    """Collect the (few) cut points in probability order; an empty population has cuts of 0.0."""
     found = {round(r["percentile"], 12): r["cut_point"] for r in cuts.collect()}
+    if found and len(found) < len(set(probs)):
+        raise RuntimeError(f"cut points for {sorted(found)} only, of {list(probs)}")
     out = []
     for p in probs:
         v = found.get(round(float(p), 12))

@@ -20,6 +20,11 @@ SALES_COLUMNS = ["HCP_ID", "Week_Start", "Our_Brand_Sales", "Competitor_Brand_Sa
 
 
 
+def exact_total(amount) -> Column:
+    """A sum without the noise of adding in another order, so equal totals are equal numbers."""
+    return F.round(F.sum(amount), 6)
+
+
 def sales_features(sales: DataFrame, start: datetime.date,
                    end: datetime.date | None = None) -> DataFrame:
     """Per HCP (null as its own key): totals, mean, sample deviation and last week in the window.
@@ -28,7 +33,7 @@ def sales_features(sales: DataFrame, start: datetime.date,
     run over rows with a non-null amount, not over calendar weeks.
     """
     return sales.where(trailing("Week_Start", start, end)).groupBy("HCP_ID").agg(
-        F.sum("Our_Brand_Sales").alias("Total_Our_Sales_24m"),
+        exact_total("Our_Brand_Sales").alias("Total_Our_Sales_24m"),
         F.sum("Competitor_Brand_Sales").alias("Total_Competitor_Sales_24m"),
         F.avg("Our_Brand_Sales").alias("Avg_Weekly_Our_Sales_24m"),
         F.stddev_samp("Our_Brand_Sales").alias("Sales_Volatility_24m"),
@@ -98,7 +103,7 @@ def gap_filled(active: DataFrame, sales: DataFrame, lo: datetime.date | None,
         "Channel")
     have = facts.groupBy("HCP_ID").agg(F.collect_set("Week_Start").alias("_have"))
     have_weeks = F.coalesce(F.col("_have"), F.array().cast("array<date>"))
-    missing = F.filter(_weeks(lo, hi), lambda w: ~F.array_contains(have_weeks, w))
+    missing = F.array_except(_weeks(lo, hi), have_weeks)
     without_sales = active.join(have, "HCP_ID", "left").select(
         "HCP_ID", F.explode(missing).alias("Week_Start"), "Join_Date", F.lit(0.0).alias("Our_Brand_Sales"),
         F.lit(0.0).alias("Competitor_Brand_Sales"), F.lit(None).cast("string").alias("Channel"))

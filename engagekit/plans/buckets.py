@@ -29,6 +29,7 @@ from engagekit.operators.calls import ACTUAL, PLANNED
 from engagekit.operators.quantiles import exact_cut_points
 from engagekit.operators.scoring import score_features
 from engagekit.plans.features import fill_defaults
+from engagekit.operators.sales import exact_total
 from engagekit.session import reliable_checkpoint
 from engagekit.sources.tables import Feeds
 
@@ -129,7 +130,7 @@ def score_as_of(buckets: DataFrame, canonical: DataFrame, dates: Sequence[dateti
         return (day >= F.col("t")[start_field]) & (day <= F.col("t")["end"])
 
     per_date = fanned.groupBy(F.col("t")["as_of_date"].alias("as_of_date"), "HCP_ID").agg(
-        F.sum(F.when(within("s_sales"), F.col("our_sum"))).alias("Total_Our_Sales_24m"),
+        exact_total(F.when(within("s_sales"), F.col("our_sum"))).alias("Total_Our_Sales_24m"),
         F.sum(F.when(within("s_email"), F.col("delivered"))).alias("Delivered"),
         F.sum(F.when(within("s_email"), F.col("opened"))).alias("Opened"),
         F.sum(F.when(within("s_kol"), F.col("kol_rows"))).alias("KOL_Count_24m"),

@@ -23,7 +23,9 @@ from engagekit.plans.backfill import backfill_monthly, persona_transitions, read
 from engagekit.plans.features import feature_table as build_feature_table
 from engagekit.plans.persona import persona_as_of, run_personas
 from engagekit.session import reliable_checkpoint, scratch_path
-from engagekit.sources.landing import parse_feed, validate
+from engagekit.sources.files import publish
+from engagekit.sources.landing import parse_feed
+from engagekit.streaming import landing_ingest
 from engagekit.sources.tables import Feeds, load_feeds, read_table
 
 EXACT = PersonaConfig(exact_cuts=True)
@@ -259,14 +261,24 @@ def tenure_low_flags(spark: SparkSession, folder: str) -> DataFrame:
         "HCP_ID", "tenure_days", "low_flags_sum")
 
 
-def persona_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The persona table with sketch cut points (1% rank error)."""
-    return run_personas(_feeds(spark, folder), PersonaConfig()).table
+def _published(spark: SparkSession, table: DataFrame, parquet_path: str | None, csv_path: str | None) -> DataFrame:
+    """Write the table in both formats, to fresh folders by default, and read it back."""
+    parquet_path = parquet_path or scratch_path(spark, "personas-parquet")
+    publish(table, parquet_path, csv_path or scratch_path(spark, "personas-csv"))
+    return spark.read.parquet(parquet_path)
 
 
-def persona_table_exact_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    """The persona table with exact cut points: every value reproducible."""
-    return run_personas(_feeds(spark, folder), EXACT).table
+def persona_table(spark: SparkSession, folder: str, as_of: datetime.date | None = None,
+                  parquet_path: str | None = None, csv_path: str | None = None) -> DataFrame:
+    """The persona table with sketch cut points (1% rank error), written as Parquet and CSV."""
+    table = run_personas(_feeds(spark, folder), PersonaConfig(as_of=as_of)).table
+    return _published(spark, table, parquet_path, csv_path)
+
+
+def persona_table_exact_cuts(spark: SparkSession, folder: str, parquet_path: str | None = None,
+                             csv_path: str | None = None) -> DataFrame:
+    """The persona table with exact cut points, every value reproducible, written as Parquet and CSV."""
+    return _published(spark, run_personas(_feeds(spark, folder), EXACT).table, parquet_path, csv_path)
 
 
 def persona_table_dedup_emails(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,9 +364,11 @@ def landing_kol_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parse_feed(_landing(spark, folder), "kol_events")
 
 
-def landing_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation verdict for every landed data line of all five feeds."""
-    return validate(_landing(spark, folder)).drop("line")
+def landing_validation_quarantine(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Validate all landed lines; write typed rows, quarantine and counts per file, return the verdicts."""
+    out = out_path or scratch_path(spark, "landed")
+    landing_ingest.route_once(_landing(spark, folder), out)
+    return landing_ingest.read_validation(spark, out)
 
 
 # --- history ----------------------------------------------------------------

@@ -9,10 +9,12 @@ a Parquet output from one run beside a CSV output from another.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from engagekit.session import scratch_path
+from engagekit.session import reliable_checkpoint
 from engagekit.sources.schemas import FEED_SCHEMAS
 
 # Read options: keep blanks inside fields, RFC 4180 doubled quotes, UTC times.
@@ -69,32 +71,34 @@ def read_kol_events(spark: SparkSession, path) -> DataFrame:
     return read_csv(spark, path, FEED_SCHEMAS["kol_events"])
 
 
-def _fs_delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def publish(df: DataFrame, parquet_path: str | None = None, csv_path: str | None = None) -> None:
-    """Compute ``df`` once into staging, then replace each target folder with a copy.
+    """Write ``df`` to each target folder, replacing what is there once all is written.
 
-    Both outputs are copies of the same staged rows, so they always hold the
-    same run. The targets are only touched after the computation succeeded;
-    Spark's overwrite then replaces their old content whole. No ``coalesce(1)``:
-    output stays split across tasks.
+    Both outputs are written whole beside their targets and hold the same rows. Only
+    then do they take the targets' places, by renaming. An earlier output is never
+    deleted: it stays beside its target as ``<name>.replaced-<id>``, for the owner to
+    remove. If a write fails, the targets keep the earlier run.
     """
     spark = df.sparkSession
-    staging = scratch_path(spark, "publish")
-    df.write.mode("error").parquet(staging)
-    try:
-        staged = spark.read.parquet(staging)
-        if parquet_path:
-            staged.write.mode("overwrite").parquet(parquet_path)
-        if csv_path:
-            staged.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(csv_path)
-    finally:
-        _fs_delete_own(spark, staging)
+    run = uuid.uuid4().hex
+    staged = reliable_checkpoint(df, "publish")
+    targets = [path.rstrip("/") for path in (parquet_path, csv_path) if path]
+    if parquet_path:
+        staged.write.parquet(f"{parquet_path.rstrip('/')}.new-{run}")
+    if csv_path:
+        staged.write.options(**CSV_WRITE_OPTIONS).csv(f"{csv_path.rstrip('/')}.new-{run}")
+    for target in targets:
+        _move(spark, target, f"{target}.replaced-{run}", missing_ok=True)
+        _move(spark, f"{target}.new-{run}", target)
+
+
+def _move(spark: SparkSession, source: str, target: str, missing_ok: bool = False) -> None:
+    old, new = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    files = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if missing_ok and not files.exists(old):
+        return
+    if not files.rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}")
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

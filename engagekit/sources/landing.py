@@ -33,7 +33,7 @@ from engagekit.sources.schemas import FEED_SCHEMAS
 # right in one linear pass (possessive quantifiers never backtrack).
 _FIELD = r',((?:"[^"]*+"|"[^"]*+$|[^",]++)*+)'
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?)$"
+_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9](?:\.[0-9]+)?)$"
 _NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?$"
 
 
@@ -132,7 +132,7 @@ def parse_feed(lines: DataFrame, feed: str, valid_only: bool = False) -> DataFra
     runs on the same parsed fields, so no join is needed.
     """
     schema = FEED_SCHEMAS[feed]
-    mine = _with_values(data_lines(lines.where(F.col("file_name").startswith(f"{feed}_"))))
+    mine = _with_values(data_lines(lines.where(feed_of(F.col("file_name")) == feed)))
     if valid_only:
         mine = mine.where(_failure(feed).isNull())
     cols = [_typed(F.get(F.col("_vals"), i), f.dataType).cast(f.dataType).alias(f.name)

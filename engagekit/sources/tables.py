@@ -32,9 +32,9 @@ class Feeds:
 
 
 def conform(df: DataFrame, feed: str) -> DataFrame:
-    """Select the feed's declared columns, in order, cast to the declared types."""
-    schema = FEED_SCHEMAS[feed]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """The feed's declared columns, bound by position and cast to the declared types."""
+    return df.select(*[F.col(f"`{stored}`").cast(f.dataType).alias(f.name)
+                       for stored, f in zip(df.columns, FEED_SCHEMAS[feed].fields, strict=False)])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
