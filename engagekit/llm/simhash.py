@@ -1,9 +1,9 @@
 """Near-duplicates by SimHash: fingerprints that differ in at most two bits are linked.
 
 Candidates meet at anchors. The anchors are the code words of a covering code: two
-copies of the binary Golay code side by side cover 46 of the 64 bits, and each half
-has exactly one code word within three bits. A fingerprint's home is that pair of
-code words. Another fingerprint two bits away lies at most two bits further from
+binary Golay codes and a Hamming code side by side cover 61 of the 64 bits. All three
+are perfect, so each part of a fingerprint has exactly one code word within the code's
+radius. A fingerprint's home is made of these code words. Another fingerprint two bits away lies at most two bits further from
 that home, so every fingerprint is sent to all anchors within the covering radius
 plus the threshold, where it meets every partner that lives there.
 
@@ -32,9 +32,10 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 
-#: Generator polynomial of the binary Golay code, x^11+x^10+x^6+x^5+x^4+x^2+1.
-GOLAY = 0b110001110101
-LENGTH, RADIUS = 23, 3
+#: (generator polynomial, length, covering radius) of the code for each part of the bits:
+#: Golay with x^11+x^10+x^6+x^5+x^4+x^2+1 twice, Hamming with x^4+x+1.
+GOLAY, HAMMING = (0b110001110101, 23, 3), (0b10011, 15, 1)
+CODES = (GOLAY, GOLAY, HAMMING)
 #: Anchors with more fingerprints than this are searched by midpoints, not pairs.
 SMALL_ANCHOR = 32
 
@@ -57,27 +58,27 @@ def fingerprint(text: bytes | None) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<i8")[0])
 
 
-def syndrome(words: np.ndarray) -> np.ndarray:
-    """Remainder of each 23-bit word modulo the generator polynomial."""
-    rest = words.copy()
-    for bit in range(LENGTH - 1, 10, -1):
-        rest ^= np.where(rest >> bit & 1, GOLAY << (bit - 11), 0)
+def syndrome(words: np.ndarray, generator: int, length: int) -> np.ndarray:
+    """Remainder of each word modulo the generator polynomial."""
+    rest, degree = words.copy(), generator.bit_length() - 1
+    for bit in range(length - 1, degree - 1, -1):
+        rest ^= np.where(rest >> bit & 1, generator << (bit - degree), 0)
     return rest
 
 
 @cache
-def error_patterns() -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def error_patterns(generator: int, length: int, radius: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For 0, 1 and 2 bits beyond the radius: patterns by syndrome, with start and count.
 
     A word XOR a pattern of its own syndrome is a code word; the pattern's weight is
     the distance.
     """
-    by_weight = [np.array([sum(1 << b for b in bits) for bits in combinations(range(LENGTH), w)],
-                          np.int64) for w in range(RADIUS + MAX_BITS + 1)]
+    by_weight = [np.array([sum(1 << b for b in bits) for bits in combinations(range(length), w)],
+                          np.int64) for w in range(radius + MAX_BITS + 1)]
     tables = []
-    for patterns in (np.concatenate(by_weight[:RADIUS + 1]), *by_weight[RADIUS + 1:]):
-        own = syndrome(patterns)
-        count = np.bincount(own, minlength=1 << 11)
+    for patterns in (np.concatenate(by_weight[:radius + 1]), *by_weight[radius + 1:]):
+        own = syndrome(patterns, generator, length)
+        count = np.bincount(own, minlength=1 << generator.bit_length() - 1)
         tables.append((patterns[np.argsort(own, kind="stable")], np.cumsum(count) - count, count))
     return tables
 
@@ -88,19 +89,22 @@ def ragged(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + start[run], run
 
 
-def anchors(prints: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def anchors(prints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """(anchor, index of the fingerprint) for all anchors up to ``reach`` bits beyond home."""
-    low, high = prints & (1 << LENGTH) - 1, prints >> LENGTH & (1 << LENGTH) - 1
-    of_low, of_high = syndrome(low), syndrome(high)
-    tables = error_patterns()
-    for beyond in range(reach + 1):
-        patterns, start, count = tables[beyond]
-        at, of = ragged(start[of_low], count[of_low])
-        code = low[of] ^ patterns[at]
-        for beyond_high in range(reach + 1 - beyond):
-            patterns, start, count = tables[beyond_high]
-            at, pair = ragged(start[of_high[of]], count[of_high[of]])
-            yield (high[of[pair]] ^ patterns[at]) << LENGTH | code[pair], of[pair]
+    anchor, of, beyond = np.zeros(len(prints), np.int64), np.arange(len(prints)), np.zeros(len(prints), np.int64)
+    shift = 0
+    for generator, length, radius in CODES:
+        part = prints >> shift & (1 << length) - 1
+        own = syndrome(part, generator, length)
+        grown = []
+        for more, (patterns, start, count) in enumerate(error_patterns(generator, length, radius)[:reach + 1]):
+            fit = np.flatnonzero(beyond + more <= reach)
+            at, run = ragged(start[own[of[fit]]], count[own[of[fit]]])
+            base = fit[run]
+            grown.append((anchor[base] | (part[of[base]] ^ patterns[at]) << shift, of[base], beyond[base] + more))
+        anchor, of, beyond = (np.concatenate(columns) for columns in zip(*grown))
+        shift += length
+    return anchor, of
 
 
 def at_anchors(prints: DataFrame, reach: int) -> DataFrame:
@@ -108,13 +112,14 @@ def at_anchors(prints: DataFrame, reach: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             every = batch.column(0).to_numpy()
-            for at in range(0, len(every), 4096):
-                part = every[at:at + 4096]
-                for anchor, of in anchors(part, reach):
-                    yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(part[of])],
-                                                     names=["anchor", "print"])
+            for at in range(0, len(every), 1024):
+                part = every[at:at + 1024]
+                anchor, of = anchors(part, reach)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(part[of])], names=["anchor", "print"])
 
-    return prints.select("print").mapInArrow(run, "anchor long, print long")
+    # A small table turns into a large one here, so its tasks must not be merged for their size.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return prints.select("print").repartition(tasks, "print").mapInArrow(run, "anchor long, print long")
 
 
 def links(prints: DataFrame) -> DataFrame:
@@ -157,7 +162,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         with_results(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text",
                      lambda value: (fingerprint(value),), "print long", ["key"]), "fingerprints")
     distinct = prints.groupBy("print").agg(F.min("key").alias("first"))
-    groups = connected_components(links(distinct))
+    groups = connected_components(reliable_checkpoint(links(distinct), "links"))
     rooted = (distinct.join(groups.withColumnRenamed("node", "print"), "print", "left")
               .select("print", "first", F.coalesce("root", "print").alias("root")))
     smallest = (rooted.groupBy("root").agg(F.min("first").alias("component_id")))
