@@ -66,7 +66,7 @@ def strength(groups: DataFrame) -> float:
 def reputations(outcomes: DataFrame) -> DataFrame:
     """(host, rate, bound) from (url, bad): the shrunk share of bad pages and its lower bound."""
     hosts = (outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
-             .dropna().groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
+             .where("host <> '' and bad is not null").groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
              .select("*", domain_of(F.col("host")).alias("domain"), suffix_of(F.col("host")).alias("suffix")))
     pages, bad = hosts.agg(F.sum("pages"), F.sum("bad")).first()
     parents = hosts.select("suffix").distinct().withColumn("prior", F.lit((bad or 0) / (pages or 1)))
