@@ -43,7 +43,7 @@ def domain_of(host: Column) -> Column:
 
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
     """(rule, verdict) of the longest rule that fits, or null. Rules are a short list."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
         name, slash, start = rule.partition("/")
         fits = ((host == name) | host.endswith("." + name)) & path.startswith(slash + start)

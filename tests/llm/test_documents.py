@@ -118,7 +118,7 @@ def test_links_of_a_crowd_are_found(spark):
 def test_quality_counts_and_lines(docs, empty):
     verdict = quality.judge(b"a b c a b c\n\nHome | News | Sport | Shop\na b c a b c\n")
     assert verdict[:6] == (19, 32, 3, 1, 12, True)
-    prose = b"\n".join(b"Line %d has some words that end with a full stop, as prose does." % i for i in range(9))
+    prose = "\n".join(" ".join(f"{word}{i}" for word in WORDS[:14]) + "." for i in range(9)).encode()
     clean = quality.judge(prose + b"\nHome | News | Sport | Shop\nAll rights reserved.")
     assert clean.kept and clean.clean_text == prose.decode()
     rows = quality.clean_lines(docs).collect()
