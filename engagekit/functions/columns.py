@@ -16,11 +16,13 @@ from engagekit.config import Cond, PersonaRule
 
 
 def title_case(col: str | Column) -> Column:
-    """Upper-case each letter that starts the value or follows a blank; lower-case the rest.
+    """Upper-case each letter that starts the value or follows white space; lower-case the rest.
 
-    Blanks are kept (" active" becomes " Active") and null stays null.
+    White space is kept (" active" becomes " Active") and null stays null.
     """
-    return F.initcap(col)
+    parts = F.split(col, r"(?<=[\t\n\x0B\f\r])")  # initcap itself knows blanks only
+    return (F.when(F.regexp_like(col, F.lit(r"[\t\n\x0B\f\r]")), F.array_join(F.transform(parts, F.initcap), ""))
+            .otherwise(F.initcap(col)))
 
 
 def guarded_ratio(num: str | Column, den: str | Column, scale: float = 100.0,

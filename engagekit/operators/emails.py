@@ -7,6 +7,7 @@ HCP alone without map-side partial aggregation first.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,20 @@ def dedup_events(emails: DataFrame) -> DataFrame:
     return emails.select(*EMAIL_COLUMNS).dropDuplicates()
 
 
+def merge_resends(emails: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One whole event for each combination of the ``key`` columns (null equal to null).
+
+    The earliest event stays, one without a time only if no other exists; further ties
+    go to the smallest remaining values, so merging again changes nothing.
+    """
+    rest = [c for c in EMAIL_COLUMNS if c not in key]
+    if not rest:
+        return dedup_events(emails)
+    order = F.struct(F.col("event_date").isNull().alias("undated"), *sorted(rest, key=lambda c: c != "event_date"))
+    return (emails.groupBy(*key).agg(F.min(order).alias("first"))
+            .select(*[F.col(c) if c in key else F.col("first")[c].alias(c) for c in EMAIL_COLUMNS]))
+
+
 def transaction_audit(emails: DataFrame) -> DataFrame:
     """Per (HCP_ID, transaction_id): sorted status set, first/last event, count, anomaly flag.
 

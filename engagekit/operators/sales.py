@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from engagekit.functions import in_tenure, trailing
+from engagekit.functions import in_tenure, title_case, trailing
 
 SALES_COLUMNS = ["HCP_ID", "Week_Start", "Our_Brand_Sales", "Competitor_Brand_Sales", "Channel"]
-
+CHANNELS = ["Field", "Digital", "Retail", "Hospital Pharmacy"]
 
 
 def exact_total(amount) -> Column:
@@ -41,6 +41,44 @@ def sales_features(sales: DataFrame, start: datetime.date,
     )
 
 
+def channel_mix(sales: DataFrame, start: datetime.date) -> DataFrame:
+    """Per HCP (null as its own key): own-brand sales since ``start`` by channel, in any letter case.
+
+    Channels that aren't in ``CHANNELS``, null among them, add up under Other.
+    """
+    channel, amount = title_case("Channel"), F.coalesce("Our_Brand_Sales", F.lit(0.0))
+    known = F.coalesce(channel.isin(CHANNELS), F.lit(False))
+    split = {name: channel == name for name in CHANNELS} | {"Other": ~known}
+    return sales.where(trailing("Week_Start", start)).groupBy("HCP_ID").agg(*[
+        exact_total(F.when(rows, amount).otherwise(0.0)).alias(f"{name.replace(' ', '_')}_Sales_24m")
+        for name, rows in split.items()])
+
+
+def territory_share(sales: DataFrame, roster: DataFrame) -> DataFrame:
+    """Own-brand share per State, Specialty and quarter, with the previous quarter's share.
+
+    An HCP whose roster rows disagree counts under the smallest value of each column;
+    sales of HCPs that the roster lacks count under null. Sales are added up per HCP
+    and quarter before they meet the roster.
+    """
+    territory = roster.groupBy("HCP_ID").agg(F.min(F.upper("State")).alias("State"),
+                                             F.min(title_case("Specialty")).alias("Specialty"))
+    number = F.year("Week_Start") * 4 + F.quarter("Week_Start") - 1
+    ours, theirs = (F.coalesce(c, F.lit(0.0)) for c in ("Our_Brand_Sales", "Competitor_Brand_Sales"))
+    per_hcp = (sales.where(F.col("Week_Start").isNotNull()).groupBy("HCP_ID", number.alias("number"))
+               .agg(F.sum(ours).alias("ours"), F.sum(theirs).alias("theirs")))
+    total = F.col("our_sales") + F.col("competitor_sales")
+    shares = (per_hcp.join(territory, "HCP_ID", "left").groupBy("State", "Specialty", "number")
+              .agg(exact_total("ours").alias("our_sales"), exact_total("theirs").alias("competitor_sales"))
+              .withColumn("our_share", F.when(total > 0, F.col("our_sales") / total)))
+    # A window holds one row for each quarter.
+    before = Window.partitionBy("State", "Specialty").orderBy("number").rangeBetween(-1, -1)
+    return shares.select(
+        "State", "Specialty",
+        F.format_string("%04d-Q%d", F.floor(F.col("number") / 4), F.col("number") % 4 + 1).alias("quarter"),
+        "our_sales", "competitor_sales", "our_share", F.max("our_share").over(before).alias("previous_share"))
+
+
 def week_bounds(sales: DataFrame) -> tuple[datetime.date | None, datetime.date | None]:
     """Earliest and latest non-null Week_Start over all rows (one tiny global aggregate)."""
     row = sales.agg(F.min("Week_Start").alias("lo"), F.max("Week_Start").alias("hi")).first()

@@ -1,9 +1,10 @@
 """Monthly persona history: the persona table as of every month end in a range.
 
-All months are scored in one pass over the daily activity buckets (see
-``buckets``), never one full scan of the raw feeds per month. The output is
-written with one partition per ``as_of_date``; a rerun after a stop lists the
-partitions already committed and computes only the missing months.
+All months are scored in one pass over activity buckets (see ``buckets``), never
+one full scan of the raw feeds per month. The buckets span the periods between the
+edges of all months' windows, so few rows are copied to several months. The output is
+written with one partition per ``as_of_date``, marked once it is complete; a rerun
+after a stop computes only the months without a mark.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from engagekit.config import PersonaConfig
 from engagekit.operators.roster import canonical_roster
-from engagekit.plans.buckets import daily_buckets, score_as_of, widest_start
+from engagekit.plans.buckets import daily_buckets, score_as_of, widest_start, window_edges
 from engagekit.sources.schemas import PERSONA_COLUMNS
 from engagekit.sources.tables import Feeds
 
@@ -33,19 +34,15 @@ def month_ends(first: datetime.date, last: datetime.date) -> list[datetime.date]
     return out
 
 
-def _committed_months(spark: SparkSession, out_path: str) -> set[datetime.date]:
-    """as_of_date partitions already present under ``out_path`` (each written by a committed job)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return set()
-    done = set()
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("as_of_date="):
-            done.add(datetime.date.fromisoformat(name.split("=", 1)[1]))
-    return done
+def _marker(spark: SparkSession, out_path: str, day: datetime.date):
+    """The file system and the file that tells that the month is complete (readers skip it)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_path.rstrip('/')}/as_of_date={day}/_COMPLETE")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _is_complete(spark: SparkSession, out_path: str, day: datetime.date) -> bool:
+    files, marker = _marker(spark, out_path, day)
+    return files.exists(marker)
 
 
 def backfill_monthly(feeds: Feeds, first: datetime.date, last: datetime.date, out_path: str,
@@ -53,13 +50,18 @@ def backfill_monthly(feeds: Feeds, first: datetime.date, last: datetime.date, ou
     """Write persona rows for each missing month end to ``out_path``; returns the months written."""
     spark = feeds.roster.sparkSession
     wanted = month_ends(first, last)
-    todo = [d for d in wanted if d not in _committed_months(spark, out_path)]
+    todo = [d for d in wanted if not _is_complete(spark, out_path, d)]
     if not todo:
         return []
-    buckets = daily_buckets(feeds, since=widest_start(todo, config), until=max(todo))
+    buckets = daily_buckets(feeds, since=widest_start(todo, config), until=max(todo),
+                            edges=window_edges(todo, config))
     scored = score_as_of(buckets, canonical_roster(feeds.roster), todo, config, capped=True)
     (scored.select("as_of_date", *PERSONA_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(out_path))
+    for day in todo:
+        files, marker = _marker(spark, out_path, day)
+        if files.exists(marker.getParent()):  # absent for an empty roster
+            files.create(marker).close()
     return todo
 
 

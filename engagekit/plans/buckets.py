@@ -42,14 +42,22 @@ def _shape(df: DataFrame, **cols) -> DataFrame:
         "double" if m in ("our_sum", "planned", "actual") else "bigint").alias(m) for m in MEASURES])
 
 
-def daily_buckets(feeds: Feeds, since: datetime.date | None = None,
-                  until: datetime.date | None = None) -> DataFrame:
+def window_edges(dates: Sequence[datetime.date], config: PersonaConfig) -> list[datetime.date]:
+    """First days of the periods into which the windows of all ``dates`` cut the calendar."""
+    months = (config.sales_months, config.email_months, config.kol_months, config.call_months)
+    return sorted({months_before(d, m) for d in dates for m in months}
+                  | {d + datetime.timedelta(days=1) for d in dates})
+
+
+def daily_buckets(feeds: Feeds, since: datetime.date | None = None, until: datetime.date | None = None,
+                  edges: Sequence[datetime.date] = ()) -> DataFrame:
     """Fold the four activity feeds into daily buckets (one shuffle, partial aggregation first).
 
     ``since`` / ``until`` keep only days in that range (inclusive); they are
     literal filters on each feed's date, so they reach the Parquet scans. A
     history run passes its widest window; a live table, which must also find
-    the as-of date, passes neither.
+    the as-of date, passes neither. With ``edges`` (see ``window_edges``) all days of
+    a period share one bucket, dated on its first day: every window holds whole periods.
     """
     def dated(df: DataFrame, col: str) -> DataFrame:
         return df.where(trailing(col, since, until))
@@ -77,6 +85,12 @@ def daily_buckets(feeds: Feeds, since: datetime.date | None = None,
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
+    if edges:
+        day = F.col("day")
+        period = F.when(F.lit(False), day)
+        for edge in sorted(edges, reverse=True):
+            period = period.when(day >= F.lit(edge), F.lit(edge))
+        stacked = stacked.withColumn("day", period.otherwise(day))
     return merge_buckets(stacked)
 
 

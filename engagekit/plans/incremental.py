@@ -2,9 +2,9 @@
 events and the live persona table.
 
 Layouts are plain Parquet folders. Re-running a batch after a stop is always
-safe: each step either rewrites exactly the partitions it owns or merges with
-operations that are idempotent (OR, MIN, anti-join), so nothing is lost or
-counted twice.
+safe: each step either writes a new version of its table or rewrites exactly the
+partitions it owns, and merges with operations that are idempotent (OR, MIN,
+anti-join), so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -20,44 +20,39 @@ from engagekit.session import reliable_checkpoint
 from engagekit.sources.schemas import EMAIL_COLUMNS, PERSONA_COLUMNS
 from engagekit.sources.tables import Feeds
 
-BUCKETS = 64
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the versions under ``path``, unfinished ones included, in ascending order."""
+    if not _exists(spark, path):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(root)]
+    return sorted(int(name.removeprefix("version-")) for name in names if name.startswith("version-"))
 
 
-def upsert_by_key(spark: SparkSession, path: str, changes: DataFrame, key: str,
-                  buckets: int = BUCKETS) -> None:
-    """Copy-on-write upsert: rows of ``changes`` replace stored rows with the same key.
+def write_version(table: DataFrame, path: str) -> None:
+    """Write ``table`` as the next version of the stored table at ``path``.
 
-    The table is partitioned by a hash bucket of the key; only buckets that
-    hold a changed key are rewritten (dynamic partition overwrite), each from
-    its stored rows minus the replaced keys plus the new rows.
+    Earlier versions stay as they are, for readers and for the owner to expire. A write
+    that stops halfway leaves a version that no reader takes.
     """
-    changes = changes.withColumn("_bucket", _bucket(key, buckets))
-    if _exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = changes.select("_bucket").distinct()
-        kept = (stored.join(touched, "_bucket", "left_semi")
-                .join(changes.select(key), stored[key].eqNullSafe(changes[key]), "left_anti"))
-        merged = kept.unionByName(changes.select(*stored.columns))
-    else:
-        merged = changes
-    # Materialise before overwriting partitions of the folder being read.
-    merged = reliable_checkpoint(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
+    number = max(_versions(table.sparkSession, path), default=-1) + 1
+    table.write.parquet(f"{path.rstrip('/')}/version-{number}")
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_bucket")
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the stored table, or None before the first."""
+    for number in reversed(_versions(spark, path)):
+        version = f"{path.rstrip('/')}/version-{number}"
+        if _exists(spark, f"{version}/_SUCCESS"):
+            return spark.read.parquet(version)
+    return None
 
 
 # --- canonical roster -------------------------------------------------------
@@ -71,17 +66,17 @@ def merge_roster_batch(spark: SparkSession, path: str, batch: DataFrame) -> None
     merge is idempotent: any-Permanent, any-Active and earliest date do not
     change when a batch is merged twice.
     """
-    batch = batch.select(*ROSTER_COLUMNS)
-    if _exists(spark, path):
-        stored = read_keyed(spark, path).select(*ROSTER_COLUMNS)
-        prior = stored.join(batch.select("HCP_ID").distinct(), "HCP_ID", "left_semi")
-        batch = batch.unionByName(prior)
-    upsert_by_key(spark, path, canonical_roster(batch), "HCP_ID")
+    rows = batch.select(*ROSTER_COLUMNS)
+    stored = read_current(spark, path)
+    if stored is not None:
+        rows = rows.unionByName(stored)
+    write_version(canonical_roster(rows), path)
 
 
 # --- deduplicated email events ----------------------------------------------
 
-def append_new_events(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> None:
+def append_new_events(spark: SparkSession, path: str, batch: DataFrame, batch_id: int,
+                      files_per_month: int = 8) -> None:
     """Append the batch's distinct events not already stored, under ``batch_id``.
 
     Stored events are partitioned by UTC event month, then batch id; only the
@@ -103,7 +98,9 @@ def append_new_events(spark: SparkSession, path: str, batch: DataFrame, batch_id
         match = [fresh[c].eqNullSafe(stored[c]) for c in ["event_month", *EMAIL_COLUMNS]]
         fresh = fresh.join(stored, match, "left_anti")
     out = reliable_checkpoint(fresh.withColumn("batch_id", F.lit(batch_id)))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Each month's rows come from a few tasks, so a batch adds few files to it.
+    share = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month))
+    (out.repartition("event_month", share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_month", "batch_id").parquet(path))
 
 
@@ -120,9 +117,8 @@ def refresh_personas(feeds_new: Feeds, roster: DataFrame, state_dir: str, table_
     ``state_dir/v=<version>`` is built from ``v=<version-1>`` plus the new rows
     and never modified afterwards, so an interrupted refresh resumes by
     rebuilding (or reusing) the same version: new rows are counted exactly
-    once. The persona table is then upserted by HCP_ID; since the as-of date
-    and cut points are global, any row may change, but only changed rows'
-    buckets are rewritten.
+    once. The as-of date and cut points are global, so any row may change: the
+    persona table gets a new version, without HCPs that left the roster.
     """
     spark = roster.sparkSession
     state = f"{state_dir.rstrip('/')}/v={version}"
@@ -135,14 +131,4 @@ def refresh_personas(feeds_new: Feeds, roster: DataFrame, state_dir: str, table_
     buckets = spark.read.parquet(state)
     as_of = config.as_of or as_of_from_buckets(buckets)
     scored = score_as_of(buckets, canonical_roster(roster), [as_of], config, capped=config.cap_at_as_of)
-    new_table = scored.select(*PERSONA_COLUMNS)
-    if _exists(spark, table_path):
-        stored = read_keyed(spark, table_path).select(*PERSONA_COLUMNS)
-        changed = new_table.exceptAll(stored)
-        gone = stored.join(new_table, "HCP_ID", "left_anti")
-        if gone.limit(1).count():
-            raise ValueError("roster lost HCPs between refreshes; rebuild the table")
-        upsert_by_key(spark, table_path, changed, "HCP_ID")
-    else:
-        upsert_by_key(spark, table_path, new_table, "HCP_ID")
-
+    write_version(scored.select(*PERSONA_COLUMNS), table_path)

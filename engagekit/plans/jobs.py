@@ -11,12 +11,13 @@ literals the Parquet scan can use.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.config import SWAPPED_RULES, PersonaConfig
-from engagekit.operators import audit, calls, emails, kol, roster, sales, scoring
+from engagekit.operators import audit, calls, emails, kol, people, roster, sales, scoring, touchpoints
 from engagekit.operators.asof import as_of_frame, resolve_windows
 from engagekit.operators.quantiles import approx_cut_points, exact_cut_points
 from engagekit.plans.backfill import backfill_monthly, persona_transitions, read_backfill
@@ -25,6 +26,7 @@ from engagekit.plans.persona import persona_as_of, run_personas
 from engagekit.session import reliable_checkpoint, scratch_path
 from engagekit.sources.files import publish
 from engagekit.sources.landing import parse_feed
+from engagekit.sources.schemas import FEED_SCHEMAS
 from engagekit.streaming import landing_ingest
 from engagekit.sources.tables import Feeds, load_feeds, read_table
 
@@ -60,6 +62,11 @@ def roster_conflict_audit(spark: SparkSession, folder: str) -> DataFrame:
     return roster.roster_conflict_audit(_feeds(spark, folder).roster)
 
 
+def roster_duplicate_people(spark: SparkSession, folder: str) -> DataFrame:
+    """HCP_IDs whose person is registered under others too, with nearly the same name."""
+    return people.duplicate_people(_feeds(spark, folder).roster)
+
+
 # --- emails -----------------------------------------------------------------
 
 def email_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +74,12 @@ def email_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return emails.dedup_events(_feeds(spark, folder).emails)
 
 
+def email_resends_merged(spark: SparkSession, folder: str,
+                         key: Sequence[str] = ("HCP_ID", "transaction_id", "activity_status")) -> DataFrame:
+    """Email events with one event per key, so that re-sent ones no longer count twice."""
+    return emails.merge_resends(_feeds(spark, folder).emails, key)
+
+
 def email_transaction_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction: statuses, first/last event, count and Opened-without-Delivered flag."""
     return emails.transaction_audit(_feeds(spark, folder).emails)
@@ -209,6 +222,24 @@ def sales_features_24m(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_features(f.sales, w.start_sales)
 
 
+def hcp_channel_mix_24m(spark: SparkSession, folder: str) -> DataFrame:
+    """Per HCP: 24-month own-brand sales by sales channel."""
+    f = _feeds(spark, folder)
+    return sales.channel_mix(f.sales, resolve_windows(f.sales, f.kol, EXACT).start_sales)
+
+
+def brand_share_by_territory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, specialty and quarter: own-brand share and that of the quarter before."""
+    f = _feeds(spark, folder)
+    return sales.territory_share(f.sales, f.roster)
+
+
+def touchpoint_sales_response(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """Per kind of contact and month: own-brand sales before and after the contact."""
+    f = _feeds(spark, folder)
+    return touchpoints.sales_response(f, *sales.week_bounds(f.sales), days)
+
+
 def _roster_sales_totals(f: Feeds) -> DataFrame:
     """Per distinct roster HCP: 24-month own-brand total, 0.0 when absent (materialised)."""
     w = resolve_windows(f.sales, f.kol, EXACT)
@@ -371,6 +402,16 @@ def landing_validation_quarantine(spark: SparkSession, folder: str, out_path: st
     return landing_ingest.read_validation(spark, out)
 
 
+def persona_from_landed_files(spark: SparkSession, folder: str, out_path: str | None = None,
+                              parquet_path: str | None = None, csv_path: str | None = None) -> DataFrame:
+    """From landed lines to personas: set bad lines aside, then publish the persona table of the others."""
+    out = out_path or scratch_path(spark, "landed")
+    landing_ingest.route_once(_landing(spark, folder), out)
+    landed = Feeds(*[landing_ingest.read_typed(spark, out, feed).drop("file_name", "line_no")
+                     for feed in FEED_SCHEMAS])
+    return _published(spark, run_personas(landed, EXACT).table, parquet_path, csv_path)
+
+
 # --- history ----------------------------------------------------------------
 
 HISTORY_FIRST_MONTH = datetime.date(2024, 1, 1)

@@ -19,7 +19,7 @@ def test_roster_merge_accumulates_and_is_idempotent(spark, tmp_path):
                                 ("2", "z", None, None, None, None, None, None)], ROSTER_SCHEMA)
     for batch in (b1, b2, b2):
         incremental.merge_roster_batch(spark, path, batch)
-    got = {r.HCP_ID: r for r in incremental.read_keyed(spark, path).collect()}
+    got = {r.HCP_ID: r for r in incremental.read_current(spark, path).collect()}
     assert (got["1"].Employment_Type, got["1"].Status, got["1"].Join_Date, got["1"].Name) == (
         "Permanent", "Active", D(2020, 1, 1), "a")
     assert (got["2"].Employment_Type, got["2"].Status) == ("Temporary", "Terminated")

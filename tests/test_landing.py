@@ -183,3 +183,16 @@ def test_route_once_writes_typed_quarantine_and_counts(spark, all_lines, tmp_pat
     assert typed == n_valid and landing_ingest.read_quarantine(spark, out).count() == n_bad
     counts = landing_ingest.read_file_counts(spark, out).groupBy().sum().first()
     assert (counts[0], counts[1]) == (n_valid, n_bad)
+
+
+def test_personas_from_landed_lines_ignore_bad_ones(spark, tmp_path):
+    from engagekit.plans import jobs
+    lines = {
+        "hcp_demographics_1.csv": ["header", "1,Ann,,,Onc,Permanent,Active,2020-01-01", "2,Bo,,,Onc,Permanent,Active,2020-13-01"],
+        "sales_weekly_1.csv": ["header", "1,2024-01-01,5,1,Field", "1,2024-01-08,7,1,Field", "1,2025-01-06,x,1,Field"],
+        "email_activity_1.csv": ["header", "1,T,2024-01-02 10:00:00,Delivered,C", "1,T,2024-01-02 11:00:00,Opened,C"],
+    }
+    rows = [(name, i, line) for name, of_file in lines.items() for i, line in enumerate(of_file, 1)]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(str(tmp_path / "landing_lines.parquet"))
+    got = jobs.persona_from_landed_files(spark, str(tmp_path)).collect()
+    assert [(r.HCP_ID, r.Total_Our_Sales_24m, r.Email_Engagement_Score, r.tenure_days) for r in got] == [("1", 12.0, 100.0, 1468)]
