@@ -3,7 +3,11 @@ benchmark questions, then encode.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written as
 Parquet and read again as the next stage's input. All but the last return the columns
-of ``documents``; ``n_chars`` follows the text. Stages are named for what they do.
+of ``documents``, further ones included; ``n_chars`` follows the text.
+
+An id names one text. Rows that repeat an id stay or go together, and rows without one
+are cleaned and encoded but never taken for copies. Null and empty texts go at the first
+stage; the token stage alone would give them no ids. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -31,8 +35,8 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group stays."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    later = simhash.near_duplicates(docs).where("doc_id > component_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
