@@ -1,35 +1,7 @@
 -- Per roster HCP: 12-month call attainment score.
-WITH win AS (
-    SELECT as_of_date,
-           CAST(as_of_date - INTERVAL 24 MONTH AS DATE) AS start_24m,
-           CAST(as_of_date - INTERVAL 12 MONTH AS DATE) AS start_12m
-    FROM (
-        SELECT CASE WHEN s IS NULL THEN current_date ELSE greatest(s, coalesce(k, s)) END AS as_of_date
-        FROM (SELECT (SELECT max(Week_Start) FROM sales_weekly) AS s,
-                     (SELECT max(Event_Date) FROM kol_events) AS k)
-    )
-),
-calls12 AS (
-    SELECT HCP_ID,
-           coalesce(sum(CASE WHEN Record_Type = 'Planned' THEN coalesce(CAST(Planned_Calls AS DOUBLE), 0.0) END), 0.0) AS Planned_Calls_12m,
-           coalesce(sum(CASE WHEN Record_Type = 'Actual' THEN coalesce(CAST(Actual_Calls AS DOUBLE), 0.0) END), 0.0) AS Actual_Calls_12m
-    FROM calls, win
-    WHERE Record_Type IN ('Planned', 'Actual') AND Date IS NOT NULL AND Date >= win.start_12m
-    GROUP BY HCP_ID, CASE WHEN HCP_ID IS NULL THEN Record_Type END
-),
-coverage AS (
-    SELECT HCP_ID, Planned_Calls_12m, Actual_Calls_12m,
-           CASE WHEN Planned_Calls_12m = 0 THEN CASE WHEN Actual_Calls_12m > 0 THEN 1.0 ELSE 0.0 END
-                ELSE Actual_Calls_12m / Planned_Calls_12m END::DOUBLE AS Call_Coverage_12m
-    FROM calls12
-),
-r AS (
-    SELECT d.HCP_ID, coalesce(c.Planned_Calls_12m, 0.0) AS Planned_Calls_12m, coalesce(c.Actual_Calls_12m, 0.0) AS Actual_Calls_12m
-    FROM (SELECT DISTINCT HCP_ID FROM hcp_demographics) d LEFT JOIN calls12 c ON c.HCP_ID = d.HCP_ID
-)
-SELECT HCP_ID, Planned_Calls_12m, Actual_Calls_12m,
-       CASE WHEN Planned_Calls_12m = 0 AND Actual_Calls_12m = 0 THEN 0.0
-            WHEN Planned_Calls_12m = 0 AND Actual_Calls_12m > 0 THEN 100.0
-            WHEN Planned_Calls_12m = 0 THEN NULL
-            ELSE (CAST(100 AS DOUBLE) * Actual_Calls_12m) / Planned_Calls_12m END::DOUBLE AS Call_Attainment_Score
-FROM r
+WITH emails AS (SELECT * FROM email_activity),
+-- include windows,
+-- include roster,
+-- include activity,
+-- include scores
+SELECT HCP_ID, Planned_Calls_12m, Actual_Calls_12m, Call_Attainment_Score FROM scores

@@ -1,28 +1,5 @@
 -- Per HCP: 24-month funnel counts and engagement score.
-WITH win AS (
-    SELECT as_of_date,
-           CAST(as_of_date - INTERVAL 24 MONTH AS DATE) AS start_24m,
-           CAST(as_of_date - INTERVAL 12 MONTH AS DATE) AS start_12m
-    FROM (
-        SELECT CASE WHEN s IS NULL THEN current_date ELSE greatest(s, coalesce(k, s)) END AS as_of_date
-        FROM (SELECT (SELECT max(Week_Start) FROM sales_weekly) AS s,
-                     (SELECT max(Event_Date) FROM kol_events) AS k)
-    )
-),
-counts24 AS (
-    SELECT HCP_ID,
-           count(*) FILTER (WHERE activity_status = 'Sent') AS Sent,
-           count(*) FILTER (WHERE activity_status = 'Delivered') AS Delivered,
-           count(*) FILTER (WHERE activity_status = 'Opened') AS Opened
-    FROM email_activity, win
-    WHERE event_date IS NOT NULL AND event_date >= timezone('UTC', CAST(win.start_24m AS TIMESTAMP))
-    GROUP BY HCP_ID
-),
-engage AS (
-    SELECT HCP_ID, Sent, Delivered, Opened,
-           CASE WHEN Delivered = 0 AND Opened = 0 THEN 0.0
-                WHEN Delivered = 0 THEN 100.0
-                ELSE (CAST(100 AS DOUBLE) * Opened) / Delivered END::DOUBLE AS Email_Engagement_Score
-    FROM counts24
-)
+WITH emails AS (SELECT * FROM email_activity),
+-- include windows,
+-- include activity
 SELECT HCP_ID, Sent, Delivered, Opened, Email_Engagement_Score FROM engage

@@ -1,6 +1,5 @@
 -- Per HCP: latest email open over all history.
-WITH last_open AS (
-    SELECT HCP_ID, max(event_date) AS Last_Email_Open
-    FROM email_activity WHERE activity_status = 'Opened' GROUP BY HCP_ID
-)
+WITH emails AS (SELECT * FROM email_activity),
+-- include windows,
+-- include activity
 SELECT HCP_ID, Last_Email_Open FROM last_open

@@ -1,104 +1,7 @@
 -- Per roster HCP: the full feature table.
-WITH win AS (
-    SELECT as_of_date,
-           CAST(as_of_date - INTERVAL 24 MONTH AS DATE) AS start_24m,
-           CAST(as_of_date - INTERVAL 12 MONTH AS DATE) AS start_12m
-    FROM (
-        SELECT CASE WHEN s IS NULL THEN current_date ELSE greatest(s, coalesce(k, s)) END AS as_of_date
-        FROM (SELECT (SELECT max(Week_Start) FROM sales_weekly) AS s,
-                     (SELECT max(Event_Date) FROM kol_events) AS k)
-    )
-),
-flags AS (
-    SELECT HCP_ID,
-           coalesce(bool_or(array_to_string(list_transform(string_split(lower(Employment_Type), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ') = 'Permanent'), false) AS perm,
-           coalesce(bool_or(array_to_string(list_transform(string_split(lower(Status), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ') = 'Active'), false) AS act,
-           min(Join_Date) AS Join_Date
-    FROM hcp_demographics GROUP BY HCP_ID
-),
-picked AS (
-    SELECT HCP_ID, Name, City, State, Specialty,
-           row_number() OVER (PARTITION BY HCP_ID ORDER BY Join_Date NULLS LAST, Name NULLS FIRST,
-                              City NULLS FIRST, State NULLS FIRST, Specialty NULLS FIRST) AS rn
-    FROM hcp_demographics
-),
-canon AS (
-    SELECT f.HCP_ID, p.Name, p.City, p.State, p.Specialty,
-           CASE WHEN f.perm THEN 'Permanent' ELSE 'Temporary' END AS Employment_Type,
-           CASE WHEN f.act THEN 'Active' ELSE 'Terminated' END AS Status,
-           f.Join_Date
-    FROM flags f JOIN picked p ON p.HCP_ID IS NOT DISTINCT FROM f.HCP_ID AND p.rn = 1
-),
-sales24 AS (
-    SELECT HCP_ID,
-           sum(Our_Brand_Sales) AS Total_Our_Sales_24m,
-           sum(Competitor_Brand_Sales) AS Total_Competitor_Sales_24m,
-           avg(Our_Brand_Sales) AS Avg_Weekly_Our_Sales_24m,
-           stddev_samp(Our_Brand_Sales) AS Sales_Volatility_24m,
-           max(Week_Start) AS Last_Sale_Date
-    FROM sales_weekly, win
-    WHERE Week_Start IS NOT NULL AND Week_Start >= win.start_24m
-    GROUP BY HCP_ID
-),
-counts24 AS (
-    SELECT HCP_ID,
-           count(*) FILTER (WHERE activity_status = 'Sent') AS Sent,
-           count(*) FILTER (WHERE activity_status = 'Delivered') AS Delivered,
-           count(*) FILTER (WHERE activity_status = 'Opened') AS Opened
-    FROM email_activity, win
-    WHERE event_date IS NOT NULL AND event_date >= timezone('UTC', CAST(win.start_24m AS TIMESTAMP))
-    GROUP BY HCP_ID
-),
-engage AS (
-    SELECT HCP_ID, Sent, Delivered, Opened,
-           CASE WHEN Delivered = 0 AND Opened = 0 THEN 0.0
-                WHEN Delivered = 0 THEN 100.0
-                ELSE (CAST(100 AS DOUBLE) * Opened) / Delivered END::DOUBLE AS Email_Engagement_Score
-    FROM counts24
-),
-last_open AS (
-    SELECT HCP_ID, max(event_date) AS Last_Email_Open
-    FROM email_activity WHERE activity_status = 'Opened' GROUP BY HCP_ID
-),
-kol24 AS (
-    SELECT HCP_ID, count(*) AS KOL_Count_24m, max(Event_Date) AS Last_KOL_Event_Date
-    FROM kol_events, win
-    WHERE Event_Date IS NOT NULL AND Event_Date >= win.start_24m
-    GROUP BY HCP_ID
-),
-calls12 AS (
-    SELECT HCP_ID,
-           coalesce(sum(CASE WHEN Record_Type = 'Planned' THEN coalesce(CAST(Planned_Calls AS DOUBLE), 0.0) END), 0.0) AS Planned_Calls_12m,
-           coalesce(sum(CASE WHEN Record_Type = 'Actual' THEN coalesce(CAST(Actual_Calls AS DOUBLE), 0.0) END), 0.0) AS Actual_Calls_12m
-    FROM calls, win
-    WHERE Record_Type IN ('Planned', 'Actual') AND Date IS NOT NULL AND Date >= win.start_12m
-    GROUP BY HCP_ID, CASE WHEN HCP_ID IS NULL THEN Record_Type END
-),
-coverage AS (
-    SELECT HCP_ID, Planned_Calls_12m, Actual_Calls_12m,
-           CASE WHEN Planned_Calls_12m = 0 THEN CASE WHEN Actual_Calls_12m > 0 THEN 1.0 ELSE 0.0 END
-                ELSE Actual_Calls_12m / Planned_Calls_12m END::DOUBLE AS Call_Coverage_12m
-    FROM calls12
-),
-features AS (
-    SELECT c.HCP_ID, c.Name, c.Specialty, c.Join_Date, c.Status,
-           coalesce(s.Total_Our_Sales_24m, 0.0) AS Total_Our_Sales_24m,
-           coalesce(s.Total_Competitor_Sales_24m, 0.0) AS Total_Competitor_Sales_24m,
-           coalesce(s.Avg_Weekly_Our_Sales_24m, 0.0) AS Avg_Weekly_Our_Sales_24m,
-           coalesce(s.Sales_Volatility_24m, 0.0) AS Sales_Volatility_24m,
-           s.Last_Sale_Date,
-           coalesce(e.Email_Engagement_Score, 0.0) AS Email_Engagement_Score,
-           o.Last_Email_Open,
-           coalesce(k.KOL_Count_24m, 0) AS KOL_Count_24m,
-           k.Last_KOL_Event_Date,
-           coalesce(v.Actual_Calls_12m, 0.0) AS Actual_Calls_12m,
-           coalesce(v.Planned_Calls_12m, 0.0) AS Planned_Calls_12m,
-           coalesce(v.Call_Coverage_12m, 0.0) AS Call_Coverage_12m
-    FROM canon c
-    LEFT JOIN sales24 s ON s.HCP_ID = c.HCP_ID
-    LEFT JOIN engage e ON e.HCP_ID = c.HCP_ID
-    LEFT JOIN last_open o ON o.HCP_ID = c.HCP_ID
-    LEFT JOIN kol24 k ON k.HCP_ID = c.HCP_ID
-    LEFT JOIN coverage v ON v.HCP_ID = c.HCP_ID
-)
+WITH emails AS (SELECT * FROM email_activity),
+-- include windows,
+-- include roster,
+-- include activity,
+-- include scores
 SELECT * FROM features

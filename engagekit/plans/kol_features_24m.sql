@@ -1,18 +1,5 @@
 -- Per HCP: 24-month KOL attendances and latest event.
-WITH win AS (
-    SELECT as_of_date,
-           CAST(as_of_date - INTERVAL 24 MONTH AS DATE) AS start_24m,
-           CAST(as_of_date - INTERVAL 12 MONTH AS DATE) AS start_12m
-    FROM (
-        SELECT CASE WHEN s IS NULL THEN current_date ELSE greatest(s, coalesce(k, s)) END AS as_of_date
-        FROM (SELECT (SELECT max(Week_Start) FROM sales_weekly) AS s,
-                     (SELECT max(Event_Date) FROM kol_events) AS k)
-    )
-),
-kol24 AS (
-    SELECT HCP_ID, count(*) AS KOL_Count_24m, max(Event_Date) AS Last_KOL_Event_Date
-    FROM kol_events, win
-    WHERE Event_Date IS NOT NULL AND Event_Date >= win.start_24m
-    GROUP BY HCP_ID
-)
+WITH emails AS (SELECT * FROM email_activity),
+-- include windows,
+-- include activity
 SELECT HCP_ID, KOL_Count_24m, Last_KOL_Event_Date FROM kol24

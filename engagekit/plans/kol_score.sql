@@ -1,20 +1,7 @@
 -- Per roster HCP: KOL count and score.
-WITH win AS (
-    SELECT as_of_date,
-           CAST(as_of_date - INTERVAL 24 MONTH AS DATE) AS start_24m,
-           CAST(as_of_date - INTERVAL 12 MONTH AS DATE) AS start_12m
-    FROM (
-        SELECT CASE WHEN s IS NULL THEN current_date ELSE greatest(s, coalesce(k, s)) END AS as_of_date
-        FROM (SELECT (SELECT max(Week_Start) FROM sales_weekly) AS s,
-                     (SELECT max(Event_Date) FROM kol_events) AS k)
-    )
-),
-kol24 AS (
-    SELECT HCP_ID, count(*) AS KOL_Count_24m, max(Event_Date) AS Last_KOL_Event_Date
-    FROM kol_events, win
-    WHERE Event_Date IS NOT NULL AND Event_Date >= win.start_24m
-    GROUP BY HCP_ID
-)
-SELECT r.HCP_ID, coalesce(k.KOL_Count_24m, 0) AS KOL_Count_24m,
-       CASE coalesce(k.KOL_Count_24m, 0) WHEN 0 THEN 0 WHEN 1 THEN 40 WHEN 2 THEN 60 WHEN 3 THEN 80 ELSE 100 END::INTEGER AS KOL_Score
-FROM (SELECT DISTINCT HCP_ID FROM hcp_demographics) r LEFT JOIN kol24 k ON k.HCP_ID = r.HCP_ID
+WITH emails AS (SELECT * FROM email_activity),
+-- include windows,
+-- include roster,
+-- include activity,
+-- include scores
+SELECT HCP_ID, KOL_Count_24m, KOL_Score FROM scores

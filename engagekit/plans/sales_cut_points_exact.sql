@@ -1,68 +1,7 @@
 -- Exact quintile cut points of 24-month own-brand totals.
-WITH win AS (
-    SELECT as_of_date,
-           CAST(as_of_date - INTERVAL 24 MONTH AS DATE) AS start_24m,
-           CAST(as_of_date - INTERVAL 12 MONTH AS DATE) AS start_12m
-    FROM (
-        SELECT CASE WHEN s IS NULL THEN current_date ELSE greatest(s, coalesce(k, s)) END AS as_of_date
-        FROM (SELECT (SELECT max(Week_Start) FROM sales_weekly) AS s,
-                     (SELECT max(Event_Date) FROM kol_events) AS k)
-    )
-),
-flags AS (
-    SELECT HCP_ID,
-           coalesce(bool_or(array_to_string(list_transform(string_split(lower(Employment_Type), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ') = 'Permanent'), false) AS perm,
-           coalesce(bool_or(array_to_string(list_transform(string_split(lower(Status), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ') = 'Active'), false) AS act,
-           min(Join_Date) AS Join_Date
-    FROM hcp_demographics GROUP BY HCP_ID
-),
-picked AS (
-    SELECT HCP_ID, Name, City, State, Specialty,
-           row_number() OVER (PARTITION BY HCP_ID ORDER BY Join_Date NULLS LAST, Name NULLS FIRST,
-                              City NULLS FIRST, State NULLS FIRST, Specialty NULLS FIRST) AS rn
-    FROM hcp_demographics
-),
-canon AS (
-    SELECT f.HCP_ID, p.Name, p.City, p.State, p.Specialty,
-           CASE WHEN f.perm THEN 'Permanent' ELSE 'Temporary' END AS Employment_Type,
-           CASE WHEN f.act THEN 'Active' ELSE 'Terminated' END AS Status,
-           f.Join_Date
-    FROM flags f JOIN picked p ON p.HCP_ID IS NOT DISTINCT FROM f.HCP_ID AND p.rn = 1
-),
-sales24 AS (
-    SELECT HCP_ID,
-           sum(Our_Brand_Sales) AS Total_Our_Sales_24m,
-           sum(Competitor_Brand_Sales) AS Total_Competitor_Sales_24m,
-           avg(Our_Brand_Sales) AS Avg_Weekly_Our_Sales_24m,
-           stddev_samp(Our_Brand_Sales) AS Sales_Volatility_24m,
-           max(Week_Start) AS Last_Sale_Date
-    FROM sales_weekly, win
-    WHERE Week_Start IS NOT NULL AND Week_Start >= win.start_24m
-    GROUP BY HCP_ID
-),
-features AS (
-    SELECT d.HCP_ID, coalesce(s.Total_Our_Sales_24m, 0.0) AS Total_Our_Sales_24m
-    FROM (SELECT DISTINCT HCP_ID FROM hcp_demographics) d LEFT JOIN sales24 s ON s.HCP_ID = d.HCP_ID
-),
-probs AS (
-    SELECT * FROM (VALUES (0.2::DECIMAL(4,2)), (0.4::DECIMAL(4,2)), (0.6::DECIMAL(4,2)), (0.8::DECIMAL(4,2))) AS t(p)
-),
-ranked AS (
-    SELECT Total_Our_Sales_24m AS total,
-           row_number() OVER (ORDER BY Total_Our_Sales_24m) AS pos,
-           count(*) OVER () AS n
-    FROM features
-),
-cut_rows AS (
-    SELECT CAST(pr.p AS DOUBLE) AS percentile, coalesce(max(r.total), 0.0) AS cut_point
-    FROM probs pr LEFT JOIN ranked r ON r.pos = greatest(CAST(ceil(pr.p * r.n) AS BIGINT), 1)
-    GROUP BY pr.p
-),
-cuts AS (
-    SELECT max(cut_point) FILTER (WHERE percentile = 0.2) AS c1,
-           max(cut_point) FILTER (WHERE percentile = 0.4) AS c2,
-           max(cut_point) FILTER (WHERE percentile = 0.6) AS c3,
-           max(cut_point) FILTER (WHERE percentile = 0.8) AS c4
-    FROM cut_rows
-)
+WITH emails AS (SELECT * FROM email_activity),
+-- include windows,
+-- include roster,
+-- include activity,
+-- include scores
 SELECT percentile, cut_point FROM cut_rows

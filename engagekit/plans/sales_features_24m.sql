@@ -1,23 +1,5 @@
 -- Per HCP: 24-month sales features.
-WITH win AS (
-    SELECT as_of_date,
-           CAST(as_of_date - INTERVAL 24 MONTH AS DATE) AS start_24m,
-           CAST(as_of_date - INTERVAL 12 MONTH AS DATE) AS start_12m
-    FROM (
-        SELECT CASE WHEN s IS NULL THEN current_date ELSE greatest(s, coalesce(k, s)) END AS as_of_date
-        FROM (SELECT (SELECT max(Week_Start) FROM sales_weekly) AS s,
-                     (SELECT max(Event_Date) FROM kol_events) AS k)
-    )
-),
-sales24 AS (
-    SELECT HCP_ID,
-           sum(Our_Brand_Sales) AS Total_Our_Sales_24m,
-           sum(Competitor_Brand_Sales) AS Total_Competitor_Sales_24m,
-           avg(Our_Brand_Sales) AS Avg_Weekly_Our_Sales_24m,
-           stddev_samp(Our_Brand_Sales) AS Sales_Volatility_24m,
-           max(Week_Start) AS Last_Sale_Date
-    FROM sales_weekly, win
-    WHERE Week_Start IS NOT NULL AND Week_Start >= win.start_24m
-    GROUP BY HCP_ID
-)
+WITH emails AS (SELECT * FROM email_activity),
+-- include windows,
+-- include activity
 SELECT * FROM sales24

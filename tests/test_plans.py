@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from engagekit.operators import emails, roster, sales
-from engagekit.plans import jobs
+from engagekit.plans import jobs, statements
 from engagekit.sources import landing
 from engagekit.sources.tables import load_feeds
 from tests.conftest import data_dir
@@ -63,7 +61,7 @@ def test_building_transforms_starts_no_job(spark):
     assert tracker.getJobIdsForGroup("lazy-check") == []
 
 
-ALL_JOBS = [p.stem for p in Path(jobs.__file__).parent.glob("*.sql")] + [
+ALL_JOBS = statements.names() + [
     "landing_roster_parse", "landing_sales_parse", "landing_email_parse", "landing_calls_parse",
     "landing_kol_parse", "landing_validation_quarantine", "sales_cut_points_approx", "persona_table",
     "persona_transitions_monthly"]

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from engagekit.plans import jobs
+from engagekit.plans.statements import names, statement
 from tests.compare import assert_same, duck_rows, spark_rows
 from tests.conftest import data_dir, duck_for
 
-SQL_DIR = Path(jobs.__file__).parent
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
-
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", names())
 def test_matches_sql_statement(spark, name, folder):
     path = data_dir() / folder
     con = duck_for(path)
-    want = duck_rows(con, (SQL_DIR / f"{name}.sql").read_text())
+    want = duck_rows(con, statement(name))
     got = spark_rows(getattr(jobs, name)(spark, str(path)))
     assert_same(got, want)
 
@@ -27,7 +23,7 @@ def test_matches_sql_statement(spark, name, folder):
 @pytest.mark.parametrize("name", ["email_status_counts_24m", "persona_as_of_date", "persona_backfill_monthly"])
 def test_results_do_not_depend_on_session_time_zone(spark, name):
     path = data_dir() / "sf0.01"
-    want = duck_rows(duck_for(path), (SQL_DIR / f"{name}.sql").read_text())
+    want = duck_rows(duck_for(path), statement(name))
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
