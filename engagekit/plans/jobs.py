@@ -20,6 +20,7 @@ from engagekit.config import SWAPPED_RULES, PersonaConfig
 from engagekit.operators import audit, calls, emails, kol, people, roster, sales, scoring, touchpoints
 from engagekit.operators.asof import as_of_frame, resolve_windows
 from engagekit.operators.quantiles import approx_cut_points, exact_cut_points
+from engagekit.operators.segments import behaviour_segments
 from engagekit.plans.backfill import backfill_monthly, persona_transitions, read_backfill
 from engagekit.plans.features import feature_table as build_feature_table
 from engagekit.plans.persona import persona_as_of, run_personas
@@ -412,6 +413,11 @@ def persona_from_landed_files(spark: SparkSession, folder: str, out_path: str |
     return _published(spark, run_personas(landed, EXACT).table, parquet_path, csv_path)
 
 
+def hcp_behaviour_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """HCPs grouped by similar scores, next to their personas, to see whether the rules match real groups."""
+    return behaviour_segments(run_personas(_feeds(spark, folder), EXACT).table, k)
+
+
 # --- history ----------------------------------------------------------------
 
 HISTORY_FIRST_MONTH = datetime.date(2024, 1, 1)
