@@ -25,9 +25,14 @@ UNITS = ("km", "m", "cm", "mm", "mile", "inch", "feet", "foot", "kg", "g", "mg",
          "euro", "cent", "percent", "degree", "mph", "kmh")
 
 
+def spaced_words(text: Column) -> Column:
+    """The text without what stands between blanks and has no letter or digit: dashes, bars, emoji."""
+    return F.btrim(F.regexp_replace(text, r"(?<!\S)[^\s\p{L}\p{N}]++(?!\S)", ""), F.lit(" \t\n\x0b\f\r"))
+
+
 def template_words(text: Column) -> Column:
-    """The text's words with placeholders for values, one for each word of the text."""
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{L}\p{M}'’-]*", NAME)
+    """The words of ``spaced_words`` with placeholders for values, one for each word."""
+    named = F.regexp_replace(spaced_words(text), r"(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{L}\p{M}'’-]*", NAME)
     numbered = F.regexp_replace(F.lower(named), r"\p{N}+(?:[.,:/]\p{N}+)*", NUMBER)
     measured = F.regexp_replace(numbered, rf"(?<={NUMBER}\s?)(?:{'|'.join(UNITS)})s?\b", UNIT)
     return F.split(F.regexp_replace(measured, r"[\p{P}\p{S}]+", ""), r"\s+")
@@ -35,7 +40,7 @@ def template_words(text: Column) -> Column:
 
 def value_words(text: Column, first: Column, count: Column) -> Column:
     """Some of the text's words, lower case, without marks around them; aligned with the template."""
-    return F.transform(F.slice(F.split(F.lower(text), r"\s+"), first, count),
+    return F.transform(F.slice(F.split(F.lower(spaced_words(text)), r"\s+"), first, count),
                        lambda word: F.regexp_extract(word, r"^\p{P}*+(.*?)\p{P}*$", 1))
 
 

@@ -176,6 +176,15 @@ def test_benchmark_variants(spark, docs, empty):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_questions_behind_marks_between_blanks(spark):
+    question = ("A bus leaves the old town with 40 people, and at the next stop Maria sees 40 people, "
+                "so how many seats - of 95 - are free after 3 hours?")
+    rows = [(1, f"Tea - coffee | milk & \u2764\ufe0f sugar. {question} More."), (2, f"- {question.replace('40', '61')}")]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame([(7, question)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.reworded) for r in found.collect()) == [(1, False), (2, True)]
+
+
 def test_licence_notices(docs, empty):
     text = "Some words first.\nLicensed under the apache license\nversion 2.0\nand others.\nAll rights reserved"
     assert [(m[0], m[2], m[3]) for m in licences.notices(text.encode())[0]] == [
