@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders, so a question and its varian
 share one template. Windows of template words are joined by hash. Where enough of
 them line up, the values in the slots decide: in a copy or a variant, each value of
 the question stands for one value of the document throughout; where they don't, only
-the phrasing is alike. All of it runs as DataFrame expressions.
+the phrasing is alike. Questions shorter than a window are too short for a template;
+they are searched word for word. All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -23,6 +24,15 @@ NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
 UNITS = ("km", "m", "cm", "mm", "mile", "inch", "feet", "foot", "kg", "g", "mg", "pound", "ounce", "l", "ml",
          "liter", "litre", "gallon", "second", "minute", "hour", "day", "week", "month", "year", "dollar",
          "euro", "cent", "percent", "degree", "mph", "kmh")
+#: Words that open sentences and are no names. All other capitalised words are, wherever they
+#: stand, so that a question has one template whatever comes before it.
+OPENERS = ("what", "which", "who", "whom", "whose", "when", "where", "why", "how", "the", "an", "this", "that", "these",
+           "those", "there", "it", "its", "he", "she", "they", "we", "you", "his", "her", "their", "our", "your", "my",
+           "is", "are", "was", "were", "do", "does", "did", "has", "have", "had", "can", "could", "would", "should",
+           "if", "in", "on", "at", "of", "for", "from", "to", "by", "with", "and", "or", "but", "so", "as", "then",
+           "after", "before", "each", "every", "all", "some", "no", "not", "one", "two")
+#: What may stand around a value and isn't part of it.
+MARK = r"[\p{P}\p{S}&&\P{Sc}]"
 
 
 def spaced_words(text: Column) -> Column:
@@ -32,7 +42,9 @@ def spaced_words(text: Column) -> Column:
 
 def template_words(text: Column) -> Column:
     """The words of ``spaced_words`` with placeholders for values, one for each word."""
-    named = F.regexp_replace(spaced_words(text), r"(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{L}\p{M}'’-]*", NAME)
+    named = F.regexp_replace(
+        spaced_words(text),
+        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}\p{{N}}])(?!(?i:{'|'.join(OPENERS)})\b)[\p{{L}}\p{{M}}'’-]+", NAME)
     numbered = F.regexp_replace(F.lower(named), r"\p{N}+(?:[.,:/]\p{N}+)*", NUMBER)
     measured = F.regexp_replace(numbered, rf"(?<={NUMBER}\s?)(?:{'|'.join(UNITS)})s?\b", UNIT)
     return F.split(F.regexp_replace(measured, r"[\p{P}\p{S}]+", ""), r"\s+")
@@ -41,15 +53,15 @@ def template_words(text: Column) -> Column:
 def value_words(text: Column, first: Column, count: Column) -> Column:
     """Some of the text's words, lower case, without marks around them; aligned with the template."""
     return F.transform(F.slice(F.split(F.lower(spaced_words(text)), r"\s+"), first, count),
-                       lambda word: F.regexp_extract(word, r"^\p{P}*+(.*?)\p{P}*$", 1))
+                       lambda word: F.regexp_extract(word, rf"^{MARK}*+(.*?){MARK}*$", 1))
 
 
-def windows(words: Column) -> Column:
-    """A hash for each window of template words."""
+def windows(words: Column, width: int = WINDOW) -> Column:
+    """A hash for each window of ``width`` words."""
     def hashes(words: Column) -> Column:
-        last = F.size(words) - WINDOW + 1
+        last = F.size(words) - width + 1
         return F.when(last > 0, F.transform(F.sequence(F.lit(1), last),
-                                            lambda at: F.xxhash64(F.slice(words, at, WINDOW))))
+                                            lambda at: F.xxhash64(F.slice(words, at, width))))
 
     # As a lambda's variable, the words are computed once for a text, not for each window.
     return F.transform(F.array(words), hashes)[0]
@@ -61,26 +73,47 @@ def consistent(slots: Column) -> Column:
             & (F.size(F.array_distinct(slots)) == F.size(F.array_distinct(F.transform(slots, lambda s: s["doc"])))))
 
 
+def among(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``found`` whose hash is in ``wanted``."""
+    hashes = wanted.select("hash").distinct()
+    if hashes.count() <= MAX_BROADCAST:
+        hashes = F.broadcast(hashes)
+    return found.join(hashes, "hash", "left_semi")
+
+
+def short_leaks(texts: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+    """(key, item, first_word, n_words, reworded) for questions of ``widths`` words, found word for word."""
+    def all_words(text: str) -> Column:
+        return value_words(F.col(text), F.lit(1), F.lit(2**31 - 1))
+
+    wanted = (items.select("item", F.col("size").alias("width"), all_words("question").alias("asked"))
+              .withColumn("hash", F.xxhash64("asked")))
+    by_width = F.array(*[F.struct(F.lit(width).alias("width"), windows(F.col("words"), width).alias("hashes"))
+                         for width in widths])
+    found = (texts.select("key", all_words("text").alias("words")).select("key", F.explode(by_width).alias("of"))
+             .select("key", "of.width", F.posexplode("of.hashes").alias("at", "hash")))
+    return (among(found, wanted).join(wanted, ["hash", "width"]).join(texts, "key")
+            .where(value_words(F.col("text"), F.col("at") + 1, F.col("width")) == F.col("asked"))
+            .select("key", "item", F.col("at").alias("first_word"), F.col("width").alias("n_words"),
+                    F.lit(False).alias("reworded")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text") -> DataFrame:
     """(key, item_id, first_word, n_words, reworded) for each benchmark question in a document.
 
-    ``reworded`` tells variants from verbatim copies. Null and empty texts, rows without
-    a key and questions of fewer than ``WINDOW`` words match nothing. Equal rows give
-    one match.
+    ``reworded`` tells variants from verbatim copies; of questions with fewer than
+    ``WINDOW`` words only the latter are found. Null and empty texts and rows without a
+    key match nothing. Equal rows give one match.
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     items = (benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
-             .dropna().dropDuplicates()
-             .select("item", F.col("text").alias("question"), template_words(F.col("text")).alias("template")))
-    wanted = items.select("item", F.size("template").alias("size"),
-                          F.posexplode(windows(F.col("template"))).alias("place", "hash"))
-    hashes = wanted.select("hash").distinct()
-    if hashes.count() <= MAX_BROADCAST:
-        hashes = F.broadcast(hashes)
-    found = (texts.select("key", F.posexplode(windows(template_words(F.col("text")))).alias("at", "hash"))
-             .join(hashes, "hash", "left_semi"))
-    aligned = (found.join(wanted, "hash")
+             .dropna().dropDuplicates().where(spaced_words(F.col("text")) != "")
+             .select("item", F.col("text").alias("question"), template_words(F.col("text")).alias("template"))
+             .withColumn("size", F.size("template")))
+    wanted = items.select("item", "size", F.posexplode(windows(F.col("template"))).alias("place", "hash"))
+    found = texts.select("key", F.posexplode(windows(template_words(F.col("text")))).alias("at", "hash"))
+    aligned = (among(found, wanted).join(wanted, "hash")
                .groupBy("key", "item", (F.col("at") - F.col("place")).alias("shift"))
                .agg(F.min("place").alias("first"), F.max("place").alias("last"),
                     F.count_distinct("place").alias("hits"), F.first("size").alias("size"))
@@ -94,7 +127,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     pairs = F.filter(F.arrays_zip("template", "asked", "held"),
                      lambda w: w["template"].rlike(f"[{NUMBER}{NAME}{UNIT}]"))
     slots = F.transform(pairs, lambda w: F.struct(w["asked"].alias("item"), w["held"].alias("doc")))
-    return (beside.withColumn("slots", slots).where(consistent(F.col("slots")))
-            .select(F.col("key").alias(key), F.col("item").alias("item_id"), "first_word", "n_words",
-                    F.exists("slots", lambda s: s["item"] != s["doc"]).alias("reworded"))
-            .distinct())
+    leaks = (beside.withColumn("slots", slots).where(consistent(F.col("slots")))
+             .select("key", "item", "first_word", "n_words",
+                     F.exists("slots", lambda s: s["item"] != s["doc"]).alias("reworded")))
+    short = items.where(F.col("size") < WINDOW)
+    if widths := [row["size"] for row in short.select("size").distinct().collect()]:
+        leaks = leaks.union(short_leaks(texts, short, widths))
+    return leaks.select(F.col("key").alias(key), F.col("item").alias("item_id"), "first_word", "n_words",
+                        "reworded").distinct()

@@ -185,6 +185,18 @@ def test_questions_behind_marks_between_blanks(spark):
     assert sorted((r.doc_id, r.reworded) for r in found.collect()) == [(1, False), (2, True)]
 
 
+def test_short_questions(spark):
+    questions = [(1, "What is the name of the largest moon of Saturn?"), (2, "Name three kinds of bread."), (3, "???"),
+                 (4, "Tom has 5 red apples and eats 2 of them.")]
+    rows = [(1, "Exercise 5\nWhat is the name of the largest moon of Saturn?"), (2, "Now, name three kinds of bread!"),
+            (3, "This is the name of the largest moon of Saturn."), (4, "Name three kinds of cheese, or of bread."),
+            (5, "so Anna has 7 red apples and eats 3 of them"), (6, "")]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(questions, "item_id long, text string"))
+    assert sorted(tuple(row) for row in found.collect()) == [
+        (1, 1, 2, 10, False), (2, 2, 1, 5, False), (5, 4, 1, 10, True)]
+
+
 def test_licence_notices(docs, empty):
     text = "Some words first.\nLicensed under the apache license\nversion 2.0\nand others.\nAll rights reserved"
     assert [(m[0], m[2], m[3]) for m in licences.notices(text.encode())[0]] == [
