@@ -2,7 +2,9 @@
 
 Every line is held against three rules: prose ends in a closing mark, navigation
 is a row of short items between separators, and boilerplate carries the stock
-phrases of page furniture. Lines that fail go. A document is rejected if it is too
+phrases of page furniture. Lines that fail go. The closing mark is asked of whole
+paragraphs, whose lines may be wrapped, and one that holds a complete sentence may lack
+it at its end. A document is rejected if it is too
 short, repeats itself, or if more than ``MAX_LOST`` of its words went with its lines.
 """
 
@@ -10,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,6 +33,13 @@ SEPARATORS = frozenset(mark.encode() for mark in ("|", "»", "›", ">", "·", "
 MIN_SEPARATORS = 3
 #: Lines of fewer words than this need no closing mark: titles and list items.
 TITLE_WORDS = 12
+#: Marks that end a sentence, words that end in one without ending a sentence, and the
+#: fewest words of a sentence that show a broken-off paragraph to be prose.
+STOPS = tuple(mark.encode() for mark in ".!?…。！？")
+ABBREVIATIONS = frozenset(b"dr. mr. mrs. ms. prof. st. vs. no. fig. inc. etc. e.g. i.e.".split())
+SENTENCE_WORDS = 4
+#: Characters of a line in hard-wrapped text at most.
+WRAPPED_WIDTH = 120
 #: Stock phrases of page furniture, lower case.
 BOILERPLATE = re.compile(
     b"all rights reserved|accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)"
@@ -50,13 +61,65 @@ class Verdict(NamedTuple):
     clean_text: str
 
 
-def line_fails(words: list[bytes]) -> bool:
-    """Whether a line of at least one word is navigation, boilerplate or broken-off prose."""
-    if sum(word in SEPARATORS for word in words) >= MIN_SEPARATORS:
-        return True
-    if len(words) <= 40 and BOILERPLATE.search(b" ".join(words).lower()):
-        return True
-    return len(words) >= TITLE_WORDS and not words[-1].rstrip(QUOTES).endswith(CLOSING)
+def is_furniture(words: list[bytes]) -> bool:
+    """Whether a line is navigation or boilerplate."""
+    return (sum(word in SEPARATORS for word in words) >= MIN_SEPARATORS
+            or len(words) <= 40 and bool(BOILERPLATE.search(b" ".join(words).lower())))
+
+
+def is_closed(words: list[bytes]) -> bool:
+    return words[-1].rstrip(QUOTES).endswith(CLOSING)
+
+
+def starts_small(word: bytes) -> bool:
+    return word.decode()[0].islower()
+
+
+def holds_sentence(words: list[bytes]) -> bool:
+    """Whether a sentence ends before the last word."""
+    start = 0
+    for at, (word, after) in enumerate(zip(words, words[1:]), 1):
+        bare = word.rstrip(QUOTES)
+        if bare.endswith(STOPS) and len(bare) > 2 and bare.lower() not in ABBREVIATIONS and not starts_small(after):
+            if at - start >= SENTENCE_WORDS:
+                return True
+            start = at
+    return False
+
+
+def paragraphs(lines: list[list[bytes]]) -> Iterator[list[list[bytes]]]:
+    """Neighbouring lines put together where the text runs on.
+
+    It does if the next line starts with a small letter, or if most lines are as full as
+    their width lets them be and this one has no room for the next word either.
+    """
+    sizes = [len(b" ".join(words).decode()) for words in lines]
+    width = max(sizes, default=0)
+    full = [size + 1 + len(after[0].decode()) > width for size, after in zip(sizes, lines[1:])]
+    wrapped = width <= WRAPPED_WIDTH and len(full) > 1 and 2 * sum(full) >= len(full)
+    start = 0
+    for at in range(1, len(lines) + 1):
+        if at == len(lines) or not (wrapped and full[at - 1] or starts_small(lines[at][0])):
+            yield lines[start:at]
+            start = at
+
+
+def failing_lines(lines: list[list[bytes]]) -> list[bool]:
+    """For the words of each line: whether it is navigation, boilerplate or broken-off prose."""
+    fails = [bool(words) and is_furniture(words) for words in lines]
+    unfinished = [len(words) >= TITLE_WORDS and not fail and not is_closed(words) for words, fail in zip(lines, fails)]
+    if not any(unfinished):
+        return fails
+    at = 0
+    for is_text, block in groupby(zip(lines, fails), lambda line: bool(line[0]) and not line[1]):
+        block = [words for words, _ in block]
+        for part in paragraphs(block) if is_text else [block]:
+            if is_text and any(unfinished[at:at + len(part)]):
+                prose = any(map(is_closed, part)) or holds_sentence([word for words in part for word in words])
+                if not prose:
+                    fails[at:at + len(part)] = unfinished[at:at + len(part)]
+            at += len(part)
+    return fails
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -84,9 +147,9 @@ def judge(text: bytes | None) -> Verdict:
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
 
     good, left = [], 0
-    for line in lines:
-        own = line.split()
-        if not own or not line_fails(own):
+    split = [line.split() for line in lines]
+    for line, own, fails in zip(lines, split, failing_lines(split)):
+        if not fails:
             good.append(line)
             left += len(own)
     return Verdict(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import pytest
 import xxhash
@@ -126,6 +127,15 @@ def test_quality_counts_and_lines(docs, empty):
     assert quality.clean_lines(empty).count() == 0
 
 
+def test_prose_without_closing_marks_on_its_lines():
+    prose = " ".join("In " + " ".join(f"{word}{i}" for word in WORDS[:14]) + "." for i in range(9))
+    wrapped, unfinished = textwrap.fill(prose, 80), prose + " Then they went on"
+    teaser = "Read more about the way that leads from the harbour to the old town and"
+    for text in (wrapped, unfinished, textwrap.fill(unfinished, 80)):
+        verdict = quality.judge(f"{text}\n\n{teaser}".encode())
+        assert verdict.kept and verdict.clean_text == text + "\n"
+
+
 def test_encoding_matches_the_library(spark, docs, empty, texts):
     library = Tokenizer.from_file(vocabulary())
     encoded = bpe.encode(docs, vocabulary())
