@@ -4,8 +4,9 @@ A host's record is the share of its labelled pages that turned out bad. Small re
 say little, so they are shrunk: the host's rate towards that of its registered domain,
 the domain's towards that of its suffix and the suffix's towards the overall rate. At
 each level a beta prior has the parent's rate as mean, and a strength that is estimated
-from how much the groups of that level differ (empirical Bayes). A host is blocked if
-its rate is above the limit with high probability.
+from how much the groups of that level differ (empirical Bayes). A host without labelled
+pages has the record of its domain, else of its suffix, else of all pages. A host is
+blocked if its rate is above the limit with high probability.
 """
 
 from __future__ import annotations
@@ -32,13 +33,28 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def name_of(host: Column) -> Column:
+    """The host without user and port."""
+    return F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+
+
+def is_numeric(name: Column) -> Column:
+    """Whether a name is an IPv4 address, whose last parts are no domain."""
+    return name.rlike(r"^[0-9]+(\.[0-9]+){3}$")
+
+
 def suffix_of(host: Column) -> Column:
-    return F.regexp_extract(host, rf"(?:^|\.)((?:(?:{'|'.join(SHARED_LABELS)})\.[a-z]{{2}}|[^.]*))$", 1)
+    """What names are registered under; empty for numeric addresses."""
+    name = name_of(host)
+    return F.when(is_numeric(name), "").otherwise(
+        F.regexp_extract(name, rf"(?:^|\.)((?:(?:{'|'.join(SHARED_LABELS)})\.[a-z]{{2}}|[^.]*))$", 1))
 
 
 def domain_of(host: Column) -> Column:
-    """The suffix and one label more."""
-    return F.regexp_extract(host, rf"(?:^|\.)((?:[^.]+\.)?(?:(?:{'|'.join(SHARED_LABELS)})\.[a-z]{{2}}|[^.]*))$", 1)
+    """The suffix and one label more; the whole of a numeric address."""
+    name = name_of(host)
+    return F.when(is_numeric(name), name).otherwise(F.regexp_extract(
+        name, rf"(?:^|\.)((?:[^.]+\.)?(?:(?:{'|'.join(SHARED_LABELS)})\.[a-z]{{2}}|[^.]*))$", 1))
 
 
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
@@ -63,38 +79,50 @@ def strength(groups: DataFrame) -> float:
     return min(STRONGEST, max(WEAKEST, 1 / correlation - 1)) if correlation > 0 else STRONGEST
 
 
-def reputations(outcomes: DataFrame) -> DataFrame:
-    """(host, rate, bound) from (url, bad): the shrunk share of bad pages and its lower bound."""
-    hosts = (outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
+def lower_bound(rate: Column, pages: Column) -> Column:
+    return rate - MARGIN * F.sqrt(rate * (1 - rate) / (pages + 1))
+
+
+def reputations(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """(host, rate, bound) of ``hosts`` from (url, bad): the shrunk share of bad pages and its lower bound.
+
+    Hosts without outcomes have the values of the next level that has some.
+    """
+    wanted = hosts.select("host", domain_of(F.col("host")).alias("domain"), suffix_of(F.col("host")).alias("suffix"))
+    known = (outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
              .where("host <> '' and bad is not null").groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
              .select("*", domain_of(F.col("host")).alias("domain"), suffix_of(F.col("host")).alias("suffix")))
-    pages, bad = hosts.agg(F.sum("pages"), F.sum("bad")).first()
-    parents = hosts.select("suffix").distinct().withColumn("prior", F.lit((bad or 0) / (pages or 1)))
+    pages, bad = known.agg(F.sum("pages"), F.sum("bad")).first()
+    overall = F.lit(bad / pages if pages else None).cast("double")
+    record = F.struct(overall.alias("rate"), lower_bound(overall, F.lit(pages)).alias("bound"))
+    parents = known.select("suffix").distinct().withColumn("prior", F.lit((bad or 0) / (pages or 1)))
     for level, parent in (("suffix", "suffix"), ("domain", "suffix"), ("host", "domain")):
         names = [level] if level == parent else [level, parent]
-        groups = (hosts.groupBy(*names).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
+        groups = (known.groupBy(*names).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
                   .join(parents, parent))
         weight = strength(groups)
-        a = F.col("bad") + weight * F.col("prior")
         total = F.col("pages") + F.lit(weight)
-        rate = a / total
-        deviation = F.sqrt(rate * (1 - rate) / (total + 1))
-        rated = groups.select(level, rate.alias("rate"), (rate - MARGIN * deviation).alias("bound"))
-        parents = rated.select(level, F.col("rate").alias("prior"))
-    return rated
+        rate = (F.col("bad") + weight * F.col("prior")) / total
+        rated = groups.select(level, F.struct(rate.alias("rate"), lower_bound(rate, total).alias("bound"))
+                              .alias(f"of_{level}"))
+        parents = rated.select(level, F.col(f"of_{level}.rate").alias("prior"))
+        wanted = wanted.join(rated, level, "left")
+        record = F.coalesce(f"of_{level}", record)
+    return wanted.select("host", record.alias("record")).select("host", "record.*")
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str]], url: str = "url") -> DataFrame:
     """``pages`` with host, path, rule, verdict, and the host's ``rate`` and ``bound``.
 
-    Null addresses and those without ``://`` have an empty host and path. Hosts without
-    labelled pages are allowed unless a rule fits. Columns of these names are replaced.
+    Null addresses and those without ``://`` have an empty host and path. They
+    have no record and are allowed. Columns of these names are replaced.
     """
     added = ("host", "path", "rule", "verdict", "rate", "bound")
     parts = pages.select(*[f"`{c}`" for c in pages.columns if c not in added],
                          host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     fit = matching_rule(F.col("host"), F.col("path"), rules)
     record = F.when(F.col("bound") > MAX_BAD, "block").otherwise("allow")
-    return (parts.join(reputations(outcomes), "host", "left").withColumn("fit", fit)
+    hosts = parts.select("host").where("host <> ''").distinct()
+    return (parts.join(reputations(outcomes, hosts), "host", "left").withColumn("fit", fit)
             .select(*parts.columns, F.col("fit.rule").alias("rule"),
                     F.coalesce("fit.verdict", record).alias("verdict"), "rate", "bound"))

@@ -33,11 +33,23 @@ def test_rules_and_reputation(spark):
     outcomes = spark.createDataFrame([("http://sub.bad.org/1", True)] * 60 + [("http://good.org/1", False)] * 60
                                      + [(None, True)], "url string, bad boolean")
     rows = {r.page_id: r for r in urls.judge(pages, outcomes, [("allow", "net/"), ("block", "net/es/")]).collect()}
-    assert {i: r.verdict for i, r in rows.items()} == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "allow", 6: "allow"}
+    assert {i: r.verdict for i, r in rows.items()} == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "allow", 6: "block"}
     assert (rows[1].host, rows[1].path, rows[3].rule, rows[4].host, rows[5].path) == ("sub.bad.org", "/a", "net/es/", "", "")
     assert urls.judge(pages, outcomes.limit(0), []).count() == 7
 
 
+def test_hosts_without_outcomes(spark):
+    outcomes = spark.createDataFrame(
+        [("http://a.bad.org/1", True)] * 60 + [("http://10.0.3.4/1", True)] * 60
+        + [(f"http://{host}/1", False) for host in ("good.org", "fine.org", "b.net", "20.0.0.1") for _ in range(60)],
+        "url string, bad boolean")
+    hosts = ("new.bad.org:8080", "new.good.org", "other.org", "new.net", "new.info", "99.1.3.4")
+    pages = spark.createDataFrame([(f"http://{host}/",) for host in hosts], "url string")
+    rows = {r.host: r for r in urls.judge(pages, outcomes, []).collect()}
+    assert [host for host in hosts if rows[host].verdict == "block"] == ["new.bad.org:8080"]
+    assert rows["new.info"].rate == 120 / 360 and rows["new.net"].rate < rows["other.org"].rate
+
+
 def test_archives(spark):
     pages = {1: "<p>same</p>", 2: "<p>same</p>", 3: None, 4: "", 5: "é\r\n\r\nWARC/1.1" * 3000}
     rows = [(i, "http://a.org/\n x" if i > 1 else None, text) for i, text in pages.items()]
