@@ -16,12 +16,18 @@ from engagekit.llm.rows import with_results
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?][^>]*>", re.DOTALL)
-HIDDEN = re.compile(r"(?i)(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"']?[^\"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
+ATTRIBUTE = re.compile(r"([^\s=/\"'][^\s=/]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?|\"[^\"]*\"|'[^']*'")
+UNSHOWN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 
 #: Elements without content, those whose content is no markup, and those never shown.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset("head script style template noscript title iframe noembed noframes datalist".split())
+#: What may stand in a head; anything else ends it, also where its end tag is left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: What may stand in a table outside its cells, and those of them that hold others.
+TABLE_GROUPS = frozenset("thead tbody tfoot tr form".split())
+TABLE_PARTS = TABLE_GROUPS | frozenset("caption colgroup col td th".split())
 #: Blocks start on a new line; spaced ones have an empty line around them.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | frozenset(
@@ -45,6 +51,15 @@ class Node:
         self.children: list[Node | str] = []
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's attributes keep it from being shown."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and UNSHOWN.search("".join(values)):
+            return True
+    return False
+
+
 def parse(page: str) -> Node:
     """The tree of a page; unclosed elements end with their parent, stray end tags are ignored."""
     root = Node("html")
@@ -53,6 +68,8 @@ def parse(page: str) -> Node:
         tag = TOKEN.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
         if text:
+            if stack[-1].name == "head" and not text.isspace():
+                stack.pop()
             stack[-1].children.append(unescape(text))
         if not tag:
             break
@@ -65,6 +82,8 @@ def parse(page: str) -> Node:
             if depth:
                 del stack[depth:]
             continue
+        if stack[-1].name == "head" and name not in IN_HEAD:
+            stack.pop()
         ends, scope = CLOSES.get(name, ((), ()))
         outermost = 0
         for depth in range(len(stack) - 1, 0, -1):
@@ -74,7 +93,7 @@ def parse(page: str) -> Node:
                 break
         if outermost:
             del stack[outermost:]
-        node = Node(name, name in UNSEEN or bool(attributes and HIDDEN.search(attributes)))
+        node = Node(name, name in UNSEEN or bool(attributes) and is_hidden(attributes))
         stack[-1].children.append(node)
         if name in RAW:
             end = re.compile(f"(?i)</{re.escape(name)}\\s*>").search(page, at)
@@ -105,12 +124,31 @@ class Page:
         self.lines += lines
 
 
+def take_stray(table: Node) -> list[Node | str]:
+    """Remove from a table what stands outside its cells; browsers show it before the table."""
+    stray, rest = [], [(None, table)]
+    while rest:
+        parent, node = rest.pop()
+        if isinstance(node, str) and not node.isspace() or isinstance(node, Node) and not (
+                node is table or node.hidden or node.name in TABLE_PARTS):
+            stray.append(node)
+            continue
+        if parent:
+            parent.children.append(node)
+        if isinstance(node, Node) and not node.hidden and (node is table or node.name in TABLE_GROUPS):
+            children, node.children = node.children, []
+            rest += [(node, child) for child in reversed(children)]
+    return stray
+
+
 def rows_of(table: Node) -> list[list[str]]:
-    """The cells of a table's rows, each on one line."""
+    """The cells of a table's rows, each on one line; a cell outside a row is one."""
     rows, rest = [], [table]
     while rest:
         node = rest.pop()
-        if node.name == "tr":
+        if node.name in ("td", "th"):
+            rows.append([" ".join(" ".join(render(node)).split())])
+        elif node.name == "tr":
             rows.append([" ".join(" ".join(render(cell)).split()) for cell in node.children
                          if isinstance(cell, Node) and not cell.hidden])
         else:
@@ -132,6 +170,8 @@ def render(root: Node) -> list[str]:
             continue
         elif node.name == "br":
             page.end_line()
+        elif node.name == "table" and (stray := take_stray(node)):
+            rest += [(child,) for child in reversed([*stray, node])]
         elif node.name == "table" and (rows := rows_of(node)):
             page.end_line(spaced=True)
             for caption in node.children:

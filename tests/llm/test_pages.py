@@ -26,6 +26,14 @@ def test_layout():
     assert shown("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_text_that_stays_visible():
+    assert shown('<p class="nav hidden lg:flex">a</p><p title="the hidden valley">b</p><p data-hidden=1>c</p>') == "a\n\nb\n\nc"
+    assert shown("<p hidden>a</p><p HIDDEN=''>b</p><p id=x style='color:red; display: none'>c</p>d") == "d"
+    assert shown("<head><title>T</title><p>Text") == "Text" == shown("<html><head><meta charset=utf-8>\nText")
+    assert shown("<table>one <tr>two<td>a</td><td>b</td></tr><p>three</p></table>").split() == ["one", "two", "three", "a", "b"]
+    assert shown("<table><td>a</table>") == "a"
+
+
 def test_rules_and_reputation(spark):
     pages = spark.createDataFrame(
         [(1, "https://Sub.Bad.org/a?q"), (2, "http://good.org"), (3, "http://x.net/es/1"), (4, None), (5, "no address"),
