@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import bpe, decontaminate, html, licences, quality, simhash, substrings, tokenfiles, urls, warc
+from engagekit.llm import (bpe, decontaminate, html, licences, quality, simhash, substrings, tokenfiles, topk,
+                           urls, warc)
 from engagekit.session import scratch_path
 
 
@@ -88,3 +89,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(table(spark, folder, "pages"), path)
     return warc.read_archives(spark, path).select(
         F.col("record").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors most like each hundredth one, exactly."""
+    vectors = table(spark, folder, "embeddings")
+    return topk.top_rows(vectors, vectors.where("vec_id % 100 = 0"))
+
