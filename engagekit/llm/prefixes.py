@@ -77,6 +77,8 @@ def ones(bitmap: int) -> np.ndarray:
 def groups_of(*columns: np.ndarray) -> Iterator[tuple[tuple[int, ...], np.ndarray]]:
     """Each distinct row of ``columns`` and where it stands."""
     order = np.lexsort(columns)
+    if not len(order):
+        return
     change = np.any([c[order][1:] != c[order][:-1] for c in columns], axis=0)
     for rows in np.split(order, np.flatnonzero(change) + 1):
         yield tuple(int(c[rows[0]]) for c in columns), rows
