@@ -149,6 +149,23 @@ def gap_filled(active: DataFrame, sales: DataFrame, lo: datetime.date | None,
             .withColumn("in_tenure", in_tenure("Week_Start", "Join_Date")).select(*cols))
 
 
+def unusual_weeks(active: DataFrame, sales: DataFrame, lo: datetime.date | None, hi: datetime.date | None,
+                  start: datetime.date, deviations: float) -> DataFrame:
+    """Weeks since ``start`` and since joining whose sales lie far from the HCP's mean.
+
+    Far is more than ``deviations`` times the HCP's volatility. Weeks without sales count as
+    zero. ``sales`` is read for the weekly series, for the weeks that it has and for the
+    features, each by HCP_ID, so a copy partitioned by that key is moved no more.
+    """
+    weeks = (gap_filled(active, sales, lo, hi).where(F.col("in_tenure") & trailing("Week_Start", start))
+             .groupBy("HCP_ID", "Week_Start").agg(exact_total("Our_Brand_Sales").alias("week_sales")))
+    usual = sales_features(sales, start).select(
+        "HCP_ID", F.col("Avg_Weekly_Our_Sales_24m").alias("usual_sales"), F.col("Sales_Volatility_24m").alias("volatility"))
+    away = (F.col("week_sales") - F.col("usual_sales")) / F.col("volatility")
+    return (weeks.join(usual, "HCP_ID").where("volatility > 0").withColumn("deviations", away)
+            .where(F.abs("deviations") > deviations))
+
+
 def gap_weeks_per_hcp(active: DataFrame, sales: DataFrame, lo: datetime.date | None,
                       hi: datetime.date | None) -> DataFrame:
     """Per active HCP: calendar weeks since joining, those with sales rows, and the gaps.

@@ -1,14 +1,19 @@
-"""Own-brand sales around each contact with an HCP: email opens, rep calls, KOL events."""
+"""Contacts with HCPs (email opens, rep calls, KOL events): their runs, and the sales around them."""
 
 from __future__ import annotations
 
 import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.sources.tables import Feeds
 
+#: Kinds of contact in the order in which those of one day count, a sale coming last.
+CONTACTS = ("email_open", "kol_event", "rep_call")
+START, SALE, NONE = "start", "sale", "none"
+
 
 def touches(feeds: Feeds) -> DataFrame:
     """Distinct (touch_type, HCP_ID, day) of opened emails, actual calls and KOL events."""
@@ -52,3 +57,73 @@ def sales_response(feeds: Feeds, first_week: datetime.date | None, last_week: da
                  F.avg("before").alias("avg_sales_before"), F.avg("after").alias("avg_sales_after"))
             .withColumn("response_ratio", F.when(F.col("avg_sales_before") > 0,
                                                  F.col("avg_sales_after") / F.col("avg_sales_before"))))
+
+
+def bursts(feeds: Feeds, days: int = 28) -> DataFrame:
+    """Per HCP, the runs of contacts without a pause of more than ``days``, with counts by kind.
+
+    Contacts become one row per HCP and day first, so an HCP's window is bounded by the calendar.
+    """
+    by_day = touches(feeds).groupBy("HCP_ID", "day").agg(*[
+        F.count_if(F.col("touch_type") == kind).alias(kind) for kind in CONTACTS])
+    order = Window.partitionBy("HCP_ID").orderBy("day")
+    begins = F.coalesce(F.date_diff("day", F.lag("day").over(order)) > days, F.lit(True))
+    return (by_day.withColumn("begins", begins)
+            .withColumn("burst", F.count_if("begins").over(order)).groupBy("HCP_ID", "burst")
+            .agg(F.min("day").alias("burst_start"), F.max("day").alias("burst_end"), F.sum("email_open").alias("email_opens"),
+                 F.sum("rep_call").alias("rep_calls"), F.sum("kol_event").alias("kol_events")).drop("burst"))
+
+
+def path_steps(feeds: Feeds) -> DataFrame:
+    """(from_state, to_state, steps, amount): how often one contact or sale follows another.
+
+    A path leads from the start over an HCP's contacts since its previous sale to the next
+    sale, or to none. ``amount`` adds up the sales that such steps end in.
+    """
+    sold = (feeds.sales.where(F.col("HCP_ID").isNotNull() & F.col("Week_Start").isNotNull())
+            .groupBy("HCP_ID", F.col("Week_Start").alias("day")).agg(F.sum("Our_Brand_Sales").alias("amount"))
+            .where("amount > 0").withColumn("touch_type", F.lit(SALE)))
+    rank = F.array_position(F.array(*map(F.lit, (*CONTACTS, SALE))), F.col("touch_type"))
+    order = Window.partitionBy("HCP_ID").orderBy("day", rank)
+    state, before, after = F.col("touch_type"), F.lag("touch_type", 1, SALE).over(order), F.lead("touch_type", 1, NONE).over(order)
+    moves = (touches(feeds).unionByName(sold, allowMissingColumns=True)
+             .select(state.alias("state"), "amount", before.alias("before"), after.alias("after")))
+    # Every contact and sale is reached from what comes before it; a last contact also leads to none.
+    reached = F.struct(F.when(F.col("before") == SALE, START).otherwise(F.col("before")).alias("from_state"),
+                       F.col("state").alias("to_state"), "amount")
+    lost = F.struct(F.col("state").alias("from_state"), F.lit(NONE).alias("to_state"), F.lit(None).cast("double").alias("amount"))
+    steps = F.when((F.col("state") != SALE) & (F.col("after") == NONE), F.array(reached, lost)).otherwise(F.array(reached))
+    return (moves.where(f"not (state = '{SALE}' and before = '{SALE}')").select(F.inline(steps))
+            .groupBy("from_state", "to_state").agg(F.count("*").alias("steps"), F.sum("amount").alias("amount")))
+
+
+def sale_chance(chances: np.ndarray, start: int, sale: int, removed: int | None = None) -> float:
+    """The chance to get from ``start`` to ``sale`` by steps with the given chances, if ``removed`` leads nowhere."""
+    inner = [i for i in range(len(chances)) if i not in (sale, removed)]
+    within = chances[np.ix_(inner, inner)]
+    return float(np.linalg.solve(np.eye(len(inner)) - within, chances[inner, sale])[inner.index(start)])
+
+
+def attribution(feeds: Feeds) -> DataFrame:
+    """(touch_type, touches, removal_effect, credit_share, credited_sales) by a chain of contacts.
+
+    The removal effect of a kind is the part of all sales that would be missed if every path
+    ended where this kind comes. Only the counts of steps between five states reach the driver.
+    """
+    steps = [row.asDict() for row in path_steps(feeds).collect()]
+    states = [START, *CONTACTS, SALE, NONE]
+    counts = np.zeros((len(states), len(states)))
+    for step in steps:
+        counts[states.index(step["from_state"]), states.index(step["to_state"])] = step["steps"]
+    chances = counts / np.maximum(1, counts.sum(axis=1, keepdims=True))
+    number = {kind: int(counts[:, states.index(kind)].sum()) for kind in CONTACTS}
+    start, sale = states.index(START), states.index(SALE)
+    whole = sale_chance(chances, start, sale)
+    effects = {kind: 1 - sale_chance(chances, start, sale, states.index(kind)) / whole if whole else None
+               for kind in CONTACTS if number[kind]}
+    amount = sum(step["amount"] or 0.0 for step in steps if step["to_state"] == SALE)
+    total = sum(filter(None, effects.values()))
+    rows = [(kind, number[kind], effect, effect / total if total else None, effect / total * amount if total else None)
+            for kind, effect in effects.items()]
+    return feeds.sales.sparkSession.createDataFrame(
+        rows, "touch_type string, touches long, removal_effect double, credit_share double, credited_sales double")

@@ -17,14 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.config import SWAPPED_RULES, PersonaConfig
-from engagekit.operators import audit, calls, emails, kol, people, roster, sales, scoring, touchpoints
+from engagekit.functions import trailing
+from engagekit.operators import audit, calls, emails, kol, people, roster, sales, scoring, summaries, touchpoints
 from engagekit.operators.asof import as_of_frame, resolve_windows
+from engagekit.operators.influence import influence
 from engagekit.operators.quantiles import approx_cut_points, exact_cut_points
 from engagekit.operators.segments import behaviour_segments
+from engagekit.operators.shifts import level_shifts
 from engagekit.plans.backfill import backfill_monthly, persona_transitions, read_backfill
 from engagekit.plans.features import feature_table as build_feature_table
+from engagekit.plans.forecast import at_risk_forecast
 from engagekit.plans.persona import persona_as_of, run_personas
 from engagekit.session import reliable_checkpoint, scratch_path
+from engagekit.sources.copartition import copartition
 from engagekit.sources.files import publish
 from engagekit.sources.landing import parse_feed
 from engagekit.sources.schemas import FEED_SCHEMAS
@@ -117,6 +122,15 @@ def email_campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return emails.campaign_funnel(_feeds(spark, folder).emails)
 
 
+def campaign_audience_overlap(spark: SparkSession, folder: str, campaign: str | None = None,
+                              out_path: str | None = None) -> DataFrame:
+    """HCPs that each email campaign shares with a chosen one (the largest by default), from stored summaries."""
+    out = out_path or scratch_path(spark, "audiences")
+    summaries.campaign_audiences(_feeds(spark, folder).emails).write.parquet(out)
+    stored = spark.read.parquet(out)
+    return summaries.audience_overlap(stored, campaign or summaries.largest_campaign(stored))
+
+
 # --- KOL --------------------------------------------------------------------
 
 def kol_features_24m(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +156,15 @@ def kol_event_attendance(spark: SparkSession, folder: str) -> DataFrame:
     return kol.event_attendance(f.kol, roster.roster_keys(f.roster))
 
 
+def kol_influence(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """KOL event attendees by their own sales and those of the peers they meet."""
+    f = _feeds(spark, folder)
+    w = resolve_windows(f.sales, f.kol, EXACT)
+    attended = f.kol.where(trailing("Event_Date", w.start_kol)).select("HCP_ID", "Event_ID").dropna().distinct()
+    own = sales.sales_features(f.sales, w.start_sales).select("HCP_ID", F.col("Total_Our_Sales_24m").alias("own_sales"))
+    return influence(attended, own, damping)
+
+
 # --- calls ------------------------------------------------------------------
 
 def calls_quarterly_attainment(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,6 +264,41 @@ def touchpoint_sales_response(spark: SparkSession, folder: str, days: int = 28)
     return touchpoints.sales_response(f, *sales.week_bounds(f.sales), days)
 
 
+def sales_unusual_weeks(spark: SparkSession, folder: str, deviations: float = 3.0) -> DataFrame:
+    """Weeks of active HCPs whose own-brand sales lie far from their 24-month mean, gaps included."""
+    f = _feeds(spark, folder)
+    w = resolve_windows(f.sales, f.kol, EXACT)
+    return sales.unusual_weeks(roster.active_entities(roster.canonical_roster(f.roster)), copartition(f.sales),
+                               *sales.week_bounds(f.sales), w.start_sales, deviations)
+
+
+def sales_level_shifts(spark: SparkSession, folder: str, shortest: int = 13) -> DataFrame:
+    """Stretches of steady own-brand sales of every active HCP, and by how much they differ."""
+    f = _feeds(spark, folder)
+    filled = sales.gap_filled(roster.active_entities(roster.canonical_roster(f.roster)), f.sales, *sales.week_bounds(f.sales))
+    weekly = (filled.where(F.col("in_tenure") | F.col("Join_Date").isNull())
+              .groupBy("HCP_ID", "Week_Start").agg(sales.exact_total("Our_Brand_Sales").alias("sales")))
+    return level_shifts(weekly, shortest)
+
+
+def sales_rolling_quantiles(spark: SparkSession, folder: str, months: Sequence[int] = (1, 3, 12, 24),
+                            out_path: str | None = None) -> DataFrame:
+    """Quintile cuts of weekly own-brand sales for every range of months, from one stored summary per month."""
+    out = out_path or scratch_path(spark, "monthly-sales")
+    summaries.monthly_sales(_feeds(spark, folder).sales).write.parquet(out)
+    return summaries.rolling_quantiles(spark.read.parquet(out), months, EXACT.cut_probabilities)
+
+
+def hcp_engagement_bursts(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """Per HCP: runs of email opens, rep calls and KOL events without a long pause."""
+    return touchpoints.bursts(_feeds(spark, folder), days)
+
+
+def contact_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit for own-brand sales by kind of contact, from the order in which contacts lead up to them."""
+    return touchpoints.attribution(_feeds(spark, folder))
+
+
 def _roster_sales_totals(f: Feeds) -> DataFrame:
     """Per distinct roster HCP: 24-month own-brand total, 0.0 when absent (materialised)."""
     w = resolve_windows(f.sales, f.kol, EXACT)
@@ -413,6 +471,11 @@ def persona_from_landed_files(spark: SparkSession, folder: str, out_path: str |
     return _published(spark, run_personas(landed, EXACT).table, parquet_path, csv_path)
 
 
+def hcp_at_risk_forecast(spark: SparkSession, folder: str, months: int = 3) -> DataFrame:
+    """Per roster HCP: the chance of being At Risk one quarter later, with a back-test."""
+    return at_risk_forecast(_feeds(spark, folder), months)
+
+
 def hcp_behaviour_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """HCPs grouped by similar scores, next to their personas, to see whether the rules match real groups."""
     return behaviour_segments(run_personas(_feeds(spark, folder), EXACT).table, k)

@@ -45,9 +45,12 @@ def select_output(df: DataFrame, cols=PERSONA_COLUMNS) -> DataFrame:
     return df.select(*[c for c in cols if c in df.columns])
 
 
-def run_personas(feeds: Feeds, config: PersonaConfig = PersonaConfig()) -> PersonaRun:
-    """Score every roster HCP and assign a persona (see module docstring)."""
-    windows = resolve_windows(feeds.sales, feeds.kol, config)
+def run_personas(feeds: Feeds, config: PersonaConfig = PersonaConfig(), windows: Windows | None = None) -> PersonaRun:
+    """Score every roster HCP and assign a persona (see module docstring).
+
+    ``windows`` replaces the run dates that follow from the data and ``config``.
+    """
+    windows = windows or resolve_windows(feeds.sales, feeds.kol, config)
     features = reliable_checkpoint(feature_table(feeds, windows, config))
     cuts = resolve_cuts(features, config)
     return PersonaRun(score_features(features, cuts, windows.as_of, config), windows, cuts)

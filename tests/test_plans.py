@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import pytest
 
+from engagekit.config import PersonaConfig
 from engagekit.operators import emails, roster, sales
+from engagekit.operators.asof import resolve_windows
 from engagekit.plans import jobs, statements
+from engagekit.plans.features import feature_table
 from engagekit.sources import landing
+from engagekit.sources.copartition import copartition
 from engagekit.sources.tables import load_feeds
+from tests.compare import assert_same, spark_rows
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -71,3 +76,39 @@ ALL_JOBS = statements.names() + [
 def test_no_cross_joins(spark, name):
     text = plan_text(getattr(jobs, name)(spark, str(data_dir() / "sf0.001")))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_copartitioned_sales_are_moved_once(spark):
+    """Gap filling, its set of weeks and the features all read one copy without an exchange of sales."""
+    feeds = load_feeds(spark, str(data_dir() / "sf0.001"))
+    active = roster.active_entities(roster.canonical_roster(feeds.roster)).persist()
+
+    def moves(table) -> int:
+        days = sales.week_bounds(feeds.sales)
+        plan = plan_text(sales.unusual_weeks(active, table, *days, days[0], 3.0))
+        parts = plan.split("Exchange hashpartitioning")[1:]
+        return sum("sales_weekly" in part or "by_hcp_id" in part for part in parts)
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert moves(copartition(feeds.sales)) == 0 < moves(feeds.sales)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        active.unpersist()
+
+
+def test_roster_size_chooses_the_joins(spark):
+    feeds = load_feeds(spark, str(data_dir() / "sf0.001"))
+    config = PersonaConfig()
+    windows = resolve_windows(feeds.sales, feeds.kol, config)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        size = feeds.roster.count()
+        small, large = (feature_table(feeds, windows, config, broadcast_rows=rows) for rows in (size, size - 1))
+        assert "SortMergeJoin" not in plan_text(small) and "BroadcastHashJoin" in plan_text(small)
+        assert "BroadcastHashJoin" not in plan_text(large) and "SortMergeJoin" in plan_text(large)
+        assert_same(spark_rows(small), spark_rows(large))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
