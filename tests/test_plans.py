@@ -84,15 +84,25 @@ def test_copartitioned_sales_are_moved_once(spark):
     active = roster.active_entities(roster.canonical_roster(feeds.roster)).persist()
 
     def moves(table) -> int:
+        """Reads of ``table`` whose rows are exchanged before they meet another table."""
         days = sales.week_bounds(feeds.sales)
-        plan = plan_text(sales.unusual_weeks(active, table, *days, days[0], 3.0))
-        parts = plan.split("Exchange hashpartitioning")[1:]
-        return sum("sales_weekly" in part or "by_hcp_id" in part for part in parts)
+        lines = plan_text(sales.unusual_weeks(active, table, *days, days[0], 3.0)).splitlines()
+        depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+        moved = 0
+        for at in (i for i, line in enumerate(lines) if "FileScan" in line and "Week_Start" in line):
+            inner = depth[at]
+            for above in range(at - 1, -1, -1):
+                if depth[above] < inner:
+                    inner = depth[above]
+                    if "Join" in lines[above] or "Exchange" in lines[above]:
+                        moved += "Exchange" in lines[above]
+                        break
+        return moved
 
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert moves(copartition(feeds.sales)) == 0 < moves(feeds.sales)
+        assert (moves(copartition(feeds.sales)), moves(feeds.sales)) == (0, 3)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         active.unpersist()
