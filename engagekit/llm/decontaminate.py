@@ -4,18 +4,26 @@ Numbers, names and units become typed placeholders, so a question and its varian
 share one template. Windows of template words are joined by hash. Where enough of
 them line up, the values in the slots decide: in a copy or a variant, each value of
 the question stands for one value of the document throughout; where they don't, only
-the phrasing is alike. Questions shorter than a window are too short for a template;
-they are searched word for word. All of it runs as DataFrame expressions.
+the phrasing is alike. Windows with hardly any words but placeholders, as lists of numbers
+or names have, say nothing of a question's phrasing; there the values themselves must
+match. Questions shorter than a window are one window of their own length. All of it runs
+as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from engagekit.session import reliable_checkpoint
+
 WINDOW = 8
 #: Template words in a row that make a match, or the whole question if it is shorter.
 MIN_WORDS = 12
+#: Different words, a kind of placeholder being one, that a window needs to match with other values.
+MIN_DIFFERENT = 5
 #: Benchmark windows that are broadcast at most, 16 bytes each; more are shuffled.
 MAX_BROADCAST = 1_000_000
 
@@ -40,14 +48,18 @@ def spaced_words(text: Column) -> Column:
     return F.btrim(F.regexp_replace(text, r"(?<!\S)[^\s\p{L}\p{N}]++(?!\S)", ""), F.lit(" \t\n\x0b\f\r"))
 
 
+def split_words(text: Column) -> Column:
+    """Words without punctuation and marks."""
+    return F.split(F.regexp_replace(text, r"[\p{P}\p{S}]+", ""), r"\s+")
+
+
 def template_words(text: Column) -> Column:
     """The words of ``spaced_words`` with placeholders for values, one for each word."""
     named = F.regexp_replace(
         spaced_words(text),
         rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}\p{{N}}])(?!(?i:{'|'.join(OPENERS)})\b)[\p{{L}}\p{{M}}'’-]+", NAME)
     numbered = F.regexp_replace(F.lower(named), r"\p{N}+(?:[.,:/]\p{N}+)*", NUMBER)
-    measured = F.regexp_replace(numbered, rf"(?<={NUMBER}\s?)(?:{'|'.join(UNITS)})s?\b", UNIT)
-    return F.split(F.regexp_replace(measured, r"[\p{P}\p{S}]+", ""), r"\s+")
+    return split_words(F.regexp_replace(numbered, rf"(?<={NUMBER}\s?)(?:{'|'.join(UNITS)})s?\b", UNIT))
 
 
 def value_words(text: Column, first: Column, count: Column) -> Column:
@@ -56,15 +68,38 @@ def value_words(text: Column, first: Column, count: Column) -> Column:
                        lambda word: F.regexp_extract(word, rf"^{MARK}*+(.*?){MARK}*$", 1))
 
 
-def windows(words: Column, width: int = WINDOW) -> Column:
-    """A hash for each window of ``width`` words."""
-    def hashes(words: Column) -> Column:
-        last = F.size(words) - width + 1
-        return F.when(last > 0, F.transform(F.sequence(F.lit(1), last),
-                                            lambda at: F.xxhash64(F.slice(words, at, width))))
+def windows(text: Column, widths: list[Column]) -> Column:
+    """(width, hashes) for each of ``widths``: a hash for each window of so many template words.
+
+    Windows narrower than ``WINDOW``, which stand for whole questions, also come with their
+    values, as a name can look like a word there and the other way round.
+    """
+    def hashes(words: Column, width: Column, hash_at: Callable[[Column], Column]) -> Column:
+        last = F.size(words["plain"]) - width + 1
+        return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), hash_at))
+
+    def of_width(words: Column, width: Column) -> list[Column]:
+        def values(at: Column) -> Column:
+            return F.xxhash64(F.lit("values"), F.slice(words["plain"], at, width))
+
+        def template(at: Column) -> Column:
+            window = F.slice(words["template"], at, width)
+            return F.when(F.size(F.array_distinct(window)) >= MIN_DIFFERENT, F.xxhash64(window)).otherwise(values(at))
+
+        return [F.struct(width.alias("width"), found.alias("hashes")) for found in (
+            hashes(words, width, template), F.when(width < WINDOW, hashes(words, width, values)))]
 
     # As a lambda's variable, the words are computed once for a text, not for each window.
-    return F.transform(F.array(words), hashes)[0]
+    words = F.struct(template_words(text).alias("template"), split_words(F.lower(spaced_words(text))).alias("plain"))
+    return F.transform(F.array(words), lambda words: F.array(
+        *[found for width in widths for found in of_width(words, width)]))[0]
+
+
+def window_rows(rows: DataFrame, text: str, widths: list[Column], place: str) -> DataFrame:
+    """``rows`` without ``text``, once for each of its windows, with ``width``, ``place`` and ``hash``."""
+    kept = [c for c in rows.columns if c != text]
+    return (rows.select(*kept, F.explode(windows(F.col(text), widths)).alias("of"))
+            .select(*kept, "of.width", F.posexplode("of.hashes").alias(place, "hash")))
 
 
 def consistent(slots: Column) -> Column:
@@ -81,45 +116,32 @@ def among(found: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(hashes, "hash", "left_semi")
 
 
-def short_leaks(texts: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
-    """(key, item, first_word, n_words, reworded) for questions of ``widths`` words, found word for word."""
-    def all_words(text: str) -> Column:
-        return value_words(F.col(text), F.lit(1), F.lit(2**31 - 1))
-
-    wanted = (items.select("item", F.col("size").alias("width"), all_words("question").alias("asked"))
-              .withColumn("hash", F.xxhash64("asked")))
-    by_width = F.array(*[F.struct(F.lit(width).alias("width"), windows(F.col("words"), width).alias("hashes"))
-                         for width in widths])
-    found = (texts.select("key", all_words("text").alias("words")).select("key", F.explode(by_width).alias("of"))
-             .select("key", "of.width", F.posexplode("of.hashes").alias("at", "hash")))
-    return (among(found, wanted).join(wanted, ["hash", "width"]).join(texts, "key")
-            .where(value_words(F.col("text"), F.col("at") + 1, F.col("width")) == F.col("asked"))
-            .select("key", "item", F.col("at").alias("first_word"), F.col("width").alias("n_words"),
-                    F.lit(False).alias("reworded")))
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text") -> DataFrame:
     """(key, item_id, first_word, n_words, reworded) for each benchmark question in a document.
 
-    ``reworded`` tells variants from verbatim copies; of questions with fewer than
-    ``WINDOW`` words only the latter are found. Null and empty texts and rows without a
-    key match nothing. Equal rows give one match.
+    ``reworded`` tells variants from verbatim copies; of questions with hardly any words but
+    values only the latter are found. Null and empty texts and rows without a key match
+    nothing. Equal rows give one match.
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     items = (benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
              .dropna().dropDuplicates().where(spaced_words(F.col("text")) != "")
              .select("item", F.col("text").alias("question"), template_words(F.col("text")).alias("template"))
              .withColumn("size", F.size("template")))
-    wanted = items.select("item", "size", F.posexplode(windows(F.col("template"))).alias("place", "hash"))
-    found = texts.select("key", F.posexplode(windows(template_words(F.col("text")))).alias("at", "hash"))
-    aligned = (among(found, wanted).join(wanted, "hash")
-               .groupBy("key", "item", (F.col("at") - F.col("place")).alias("shift"))
-               .agg(F.min("place").alias("first"), F.max("place").alias("last"),
-                    F.count_distinct("place").alias("hits"), F.first("size").alias("size"))
-               .where(F.col("hits") + WINDOW - 1 >= F.least(F.lit(MIN_WORDS), "size")))
-    count = F.col("last") - F.col("first") + WINDOW
-    beside = (aligned.join(items, "item").join(texts, "key")
+    width = F.least("size", F.lit(WINDOW))
+    widths = [F.lit(row[0]) for row in items.select(width).distinct().collect()]  # WINDOW different ones at most
+    wanted = window_rows(items.select("item", "size", "question"), "question", [width], "place")
+    found = window_rows(texts, "text", widths or [F.lit(WINDOW)], "at")
+    # Stored, so that Spark knows how few they are and needn't move the texts to them.
+    aligned = reliable_checkpoint(
+        among(found, wanted).join(wanted, ["hash", "width"])
+        .groupBy("key", "item", (F.col("at") - F.col("place")).alias("shift"))
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count_distinct("place").alias("hits"),
+             F.first("size").alias("size"), F.first("width").alias("width"))
+        .where(F.col("hits") + F.col("width") - 1 >= F.least(F.lit(MIN_WORDS), "size")), "aligned")
+    count = F.col("last") - F.col("first") + F.col("width")
+    beside = (aligned.join(items.select("item", "question", "template"), "item").join(texts, "key")
               .select("key", "item", (F.col("shift") + F.col("first")).alias("first_word"), count.alias("n_words"),
                       F.slice("template", F.col("first") + 1, count).alias("template"),
                       value_words(F.col("question"), F.col("first") + 1, count).alias("asked"),
@@ -130,8 +152,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     leaks = (beside.withColumn("slots", slots).where(consistent(F.col("slots")))
              .select("key", "item", "first_word", "n_words",
                      F.exists("slots", lambda s: s["item"] != s["doc"]).alias("reworded")))
-    short = items.where(F.col("size") < WINDOW)
-    if widths := [row["size"] for row in short.select("size").distinct().collect()]:
-        leaks = leaks.union(short_leaks(texts, short, widths))
     return leaks.select(F.col("key").alias(key), F.col("item").alias("item_id"), "first_word", "n_words",
                         "reworded").distinct()

@@ -4,36 +4,44 @@ A window is ``WINDOW`` consecutive words. The smallest hash among the short word
 runs inside a window is its minimiser; neighbouring windows mostly share it. Such a
 stretch of windows (a super-k-mer) travels as one packed string to the bucket of its
 minimiser, so equal windows always meet, and each word is sent about four times
-instead of fifty. Each task sends a distinct string once, with the first document
-that holds it: however common a passage is, its bucket gets it once per chunk. The
-bucket sorts all windows and finds the first document in which each one starts.
+instead of fifty. The bucket sorts all windows and finds the first document in which
+each one starts.
+
+Minimisers are counted first. A window can repeat only if its minimiser does, so the
+strings of all others stay where they are. A minimiser with very many strings, as a
+footer makes, would fill its bucket; its windows are grouped by their digests instead.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagekit.llm.rows import slices, values_of
+from engagekit.llm.rows import SLICE_ROWS, slices, values_of
 from engagekit.session import reliable_checkpoint
 
 WINDOW = 50
-#: Words of the runs whose hashes compete for minimiser; a repeated line that is
-#: shorter than this can't draw the windows of all its documents into one bucket.
+#: Words of the runs whose hashes compete for minimiser; shorter lines that repeat have no say.
 RUN = 14
 #: Windows of one packed string at most, for texts that repeat one run endlessly.
 MAX_STRETCH = 256
-#: Packed text that a task gathers before it sends it, and that a bucket gets about.
-CHUNK_BYTES, BUCKET_BYTES = 32 << 20, 12 << 20
-#: Packed text per byte of input, about.
-OVERLAP = 4
+#: Packed text that a task gathers before it sends it, and packed strings that a bucket gets about.
+CHUNK_BYTES, BUCKET_STRINGS = 32 << 20, 30_000
+#: Bytes of text for one packed string, about.
+STRING_BYTES = 120
+#: Texts whose packed strings a task holds at a time.
+TEXTS = 32
+#: Strings from which on a minimiser gets no bucket.
+HOT_STRINGS = 5_000
+#: Minimisers that are broadcast at most to leave out the strings of others, 16 bytes each.
+MAX_BROADCAST = 4_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,20 +75,44 @@ def super_kmers(text: bytes) -> Iterator[tuple[int, int, bytes]]:
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     runs = run_hashes(hashes, RUN) * FACTOR
     least = sliding_minimum(runs ^ runs >> np.uint64(32), WINDOW - RUN + 1)
+    minimisers = least.view(np.int64).tolist()
     edges = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist(), len(least)]
     for start, end in zip(edges, edges[1:]):
         for at in range(start, end, MAX_STRETCH):
             last = min(at + MAX_STRETCH, end) + WINDOW - 1
-            yield at, int(least[start]), b" ".join(words[at:last])
+            yield at, minimisers[start], b" ".join(words[at:last])
+
 
+def stretches(value: Callable[[bytes], bytes] | None = None):
+    """(minimiser, key, start, value of the packed words) for each stretch of (key, text) rows.
 
-PACKED = pa.schema({"text": pa.binary(), "minimiser": pa.uint32(), "first": pa.int64(), "last": pa.int64()})
+    Without ``value``, the minimisers of each text once.
+    """
+    types = {"minimiser": pa.int64(), "key": pa.int64(), "start": pa.int64(), "value": pa.binary()}
+    schema = pa.schema(types if value else {"minimiser": pa.int64()})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for at in range(0, len(batch), TEXTS):
+                part, found = batch.slice(at, TEXTS), []
+                for key, text in zip(part.column(0).to_pylist(), values_of(part.column(1))):
+                    if value:
+                        found += [(minimiser, key, start, value(packed)) for start, minimiser, packed in super_kmers(text)]
+                    else:
+                        found += {(minimiser,) for _, minimiser, _ in super_kmers(text)}
+                columns = zip(*found) if found else [()] * len(schema)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+
+    return run
+
+
+PACKED = pa.schema({"text": pa.binary(), "minimiser": pa.int64(), "first": pa.int64(), "last": pa.int64()})
 #: A bucket's texts go over the network and to disk, which takes longer than this level does.
 CODEC = {"compression": "zstd", "compression_level": 5}
 
 
 def pack(rows: list[tuple[bytes, int, int, int]]) -> bytes:
-    """Packed strings with part of the minimiser, first and last document as a compressed Arrow stream."""
+    """Packed strings with minimiser, first and last document as a compressed Arrow stream."""
     table = pa.table(dict(zip(PACKED.names, map(list, zip(*rows)))), schema=PACKED)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec(**CODEC))) as out:
@@ -89,11 +121,14 @@ def pack(rows: list[tuple[bytes, int, int, int]]) -> bytes:
 
 
 def to_buckets(buckets: int):
-    """The packed strings of (key, text) rows, one compressed row per chunk and bucket."""
+    """The packed strings of (minimiser, key, start, value) rows, one compressed row per chunk and bucket.
+
+    A string goes once per chunk, with the first and last document that hold it.
+    """
     def send(seen: dict[bytes, list[int]]) -> Iterator[pa.RecordBatch]:
         by_bucket = defaultdict(list)
         for packed, (minimiser, first, last) in seen.items():
-            by_bucket[minimiser % buckets].append((packed, minimiser >> 32, first, last))
+            by_bucket[minimiser % buckets].append((packed, minimiser, first, last))
         for bucket, rows in by_bucket.items():
             yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([pack(rows)])],
                                              names=["bucket", "packed"])
@@ -101,18 +136,17 @@ def to_buckets(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, list[int]] = {}
         size = 0
-        for batch in slices(batches):
-            for key, text in zip(batch.column(0).to_pylist(), values_of(batch.column(1))):
-                for _, minimiser, packed in super_kmers(text):
-                    known = seen.get(packed)
-                    if known is None:
-                        seen[packed] = [minimiser, key, key]
-                        size += len(packed)
-                    else:
-                        known[1], known[2] = min(known[1], key), max(known[2], key)
-                    if size >= CHUNK_BYTES:
-                        yield from send(seen)
-                        seen, size = {}, 0
+        for batch in batches:
+            for minimiser, key, packed in zip(*(batch.column(i).to_pylist() for i in (0, 1, 3))):
+                known = seen.get(packed)
+                if known is None:
+                    seen[packed] = [minimiser, key, key]
+                    size += len(packed)
+                else:
+                    known[1], known[2] = min(known[1], key), max(known[2], key)
+                if size >= CHUNK_BYTES:
+                    yield from send(seen)
+                    seen, size = {}, 0
         yield from send(seen)
 
     return run
@@ -187,34 +221,64 @@ def digest(packed: bytes) -> bytes:
     return xxhash.xxh3_128_digest(packed)
 
 
-def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(packed, key, start) for each packed string of (key, text) rows."""
-    for batch in slices(batches):
-        found = [(digest(packed), key, start)
-                 for key, text in zip(batch.column(0).to_pylist(), values_of(batch.column(1)))
-                 for start, _, packed in super_kmers(text)]
-        columns = zip(*found) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(c), t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64()))],
-            names=["packed", "key", "start"])
+def window_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(window, key, at) for each window of the packed strings in (minimiser, key, start, value) rows."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            found = []
+            for key, start, packed in zip(*(batch.column(i).slice(at, SLICE_ROWS).to_pylist() for i in (1, 2, 3))):
+                words = packed.split(b" ")
+                found += [(digest(b" ".join(words[i:i + WINDOW])), key, start + i) for i in range(len(words) - WINDOW + 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["window", "key", "at"])
+
+
+def merged(spans: DataFrame) -> DataFrame:
+    """(key, spans) from (key, first, end) rows, those that overlap or adjoin made one."""
+    order = Window.partitionBy("key").orderBy("first", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (spans.withColumn("apart", F.coalesce(F.col("first") > reached, F.lit(True)))
+            .withColumn("part", F.count_if("apart").over(order))
+            .groupBy("key", "part").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+            .groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
 
 
 def repeated_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(key, spans): the word ranges of each document that an earlier one holds too."""
     texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + OVERLAP * size // BUCKET_BYTES
-    owners = (texts.mapInArrow(to_buckets(buckets), "bucket long, packed binary")
+    repeated = reliable_checkpoint(
+        texts.mapInArrow(stretches(), "minimiser long").groupBy("minimiser").agg(F.count("*").alias("texts"))
+        .where("texts > 1"), "minimisers")
+    hot = repeated.where(F.col("texts") >= HOT_STRINGS)
+    cold = repeated.where(F.col("texts") < HOT_STRINGS)
+    known, strings = cold.agg(F.count("*"), F.sum("texts")).first()
+    if known > MAX_BROADCAST:
+        strings = texts.agg(F.sum(F.octet_length("text"))).first()[0] // STRING_BYTES
+
+    def packed(value: Callable[[bytes], bytes], busy: bool = False) -> DataFrame:
+        """(minimiser, key, start, value) for the strings of busy minimisers, or of all others that repeat.
+
+        Where too many repeat to send them to all tasks, those that don't are kept as well.
+        """
+        found = texts.mapInArrow(stretches(value), "minimiser long, key long, start long, value binary")
+        if busy or known > MAX_BROADCAST:
+            return found.join(F.broadcast(hot), "minimiser", "left_semi" if busy else "left_anti")
+        return found.join(F.broadcast(cold), "minimiser", "left_semi")
+
+    owners = (packed(bytes).mapInArrow(to_buckets(1 + (strings or 0) // BUCKET_STRINGS), "bucket long, packed binary")
               .groupBy("bucket")
               .applyInArrow(lambda table: owners_of(table.column("packed").to_pylist()),
                             "packed binary, from_window long, to_window long, owner long"))
-    held = texts.mapInArrow(occurrences, "packed binary, key long, start long")
-    spans = (held.join(owners, "packed").where("owner < key")
-             .select("key", F.struct((F.col("start") + F.col("from_window")).alias("first"),
-                                     (F.col("start") + F.col("to_window") + WINDOW).alias("end"))
-                     .alias("span")))
-    return spans.groupBy("key").agg(F.collect_list("span").alias("spans"))
+    spans = (packed(digest).join(owners, F.col("value") == F.col("packed")).where("owner < key")
+             .select("key", (F.col("start") + F.col("from_window")).alias("first"),
+                     (F.col("start") + F.col("to_window") + WINDOW).alias("end")))
+    if hot.head(1):
+        windows = packed(bytes, busy=True).mapInArrow(window_digests, "window binary, key long, at long")
+        windows = reliable_checkpoint(windows, "windows")
+        starts = windows.groupBy("window").agg(F.min("key").alias("owner"))
+        spans = spans.union(windows.join(starts, "window").where("owner < key")
+                            .select("key", F.col("at").alias("first"), (F.col("at") + WINDOW).alias("end")))
+    return merged(spans)
 
 
 def cut(reflow: bool):

@@ -55,7 +55,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def test_repeated_passages(docs, empty, texts):
+@pytest.mark.parametrize("limits", [{}, {"HOT_STRINGS": 3}, {"HOT_STRINGS": 3, "MAX_BROADCAST": 0}, {"HOT_STRINGS": 2}])
+def test_repeated_passages(docs, empty, texts, monkeypatch, limits):
+    """Also with busy minimisers, and with too many that repeat to tell them apart."""
+    for name, value in limits.items():
+        monkeypatch.setattr(substrings, name, value)
     first: dict[tuple, int] = {}
     for i, text in texts.items():
         words = words_of(text)
@@ -186,6 +190,26 @@ def test_benchmark_variants(spark, docs, empty):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_lists_match_only_with_the_same_values(spark):
+    asked = {1: "What is the next number: 2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37, 41, 43?",
+             2: "Which of these rivers is the longest: Danube, Rhine, Elbe, Oder, Weser, Main, Neckar, Isar, Inn, Lech?"}
+    rows = [(1, "In stock: 12, 40, 7, 9, 1, 66, 18, 20, 31, 5, 8, 90, 14, 2, 77."),
+            (2, "Clubs: Arsenal, Chelsea, Everton, Fulham, Leeds, Burnley, Wolves, Brentford, Palace, Forest, Villa."),
+            (3, asked[1]), (4, "So. " + asked[2])]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(list(asked.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in found.collect()) == [(3, 1, False), (4, 2, False)]
+
+
+def test_short_questions_match_with_other_values(spark):
+    asked = {1: "How far is Paris from Rome?", 2: "Who wrote Hamlet?"}
+    rows = [(1, "He said: how far is Berlin from Prague? Nobody knew."), (2, "How far is Berlin from Berlin, one asks."),
+            (3, "Who wrote Faust? And who wrote Hamlet, by the way?"), (4, "How far is it from here?")]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(list(asked.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in found.collect()) == [(1, 1, True), (3, 2, False)]
+
+
 def test_questions_behind_marks_between_blanks(spark):
     question = ("A bus leaves the old town with 40 people, and at the next stop Maria sees 40 people, "
                 "so how many seats - of 95 - are free after 3 hours?")
