@@ -27,6 +27,12 @@ def with_text(docs: DataFrame, changed: DataFrame, text: str) -> DataFrame:
     return changed.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the ids of ``dropped``, which are stored first, so that few of them don't move all texts."""
+    ids = reliable_checkpoint(dropped.select("doc_id").distinct(), "dropped")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bad lines go, and so do documents that are short, repetitive or mostly bad lines."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
@@ -35,8 +41,7 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group stays."""
-    later = simhash.near_duplicates(docs).where("doc_id > component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, simhash.near_duplicates(docs).where("doc_id > component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold a benchmark question, reworded or not, go."""
     leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, leaks)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
