@@ -26,7 +26,7 @@ MAX_LOST = 0.5
 SYMBOLS = b"#*$%&|<>"
 
 #: Marks that end a line of prose, closing quotes and brackets after them aside.
-CLOSING = tuple(mark.encode() for mark in ".!?:;…。！？")
+CLOSING = tuple(mark.encode() for mark in ".!?:;…。！？।॥۔؟؛")
 QUOTES = "\"'”’»)]".encode()
 #: Separators between the items of a menu or a trail of links.
 SEPARATORS = frozenset(mark.encode() for mark in ("|", "»", "›", ">", "·", "•", "/"))
@@ -35,7 +35,7 @@ MIN_SEPARATORS = 3
 TITLE_WORDS = 12
 #: Marks that end a sentence, words that end in one without ending a sentence, and the
 #: fewest words of a sentence that show a broken-off paragraph to be prose.
-STOPS = tuple(mark.encode() for mark in ".!?…。！？")
+STOPS = tuple(mark.encode() for mark in ".!?…。！？।॥۔؟")
 ABBREVIATIONS = frozenset(b"dr. mr. mrs. ms. prof. st. vs. no. fig. inc. etc. e.g. i.e.".split())
 SENTENCE_WORDS = 4
 #: Characters of a line in hard-wrapped text at most.
@@ -62,8 +62,8 @@ class Verdict(NamedTuple):
 
 
 def is_furniture(words: list[bytes]) -> bool:
-    """Whether a line is navigation or boilerplate."""
-    return (sum(word in SEPARATORS for word in words) >= MIN_SEPARATORS
+    """Whether a line is navigation or boilerplate; a table's row stands between bars and is neither."""
+    return (words[0] + words[-1] != b"||" and sum(word in SEPARATORS for word in words) >= MIN_SEPARATORS
             or len(words) <= 40 and bool(BOILERPLATE.search(b" ".join(words).lower())))
 
 

@@ -231,6 +231,14 @@ def test_short_questions(spark):
         (1, 1, 2, 10, False), (2, 2, 1, 5, False), (5, 4, 1, 10, True)]
 
 
+@pytest.mark.parametrize("mark", ["\u0964", "\u06d4", "\u061f", "."])
+def test_prose_in_any_script_is_kept(mark):
+    lines = [" ".join(f"{word}{line}" for word in WORDS[:18]) + mark for line in range(10)]
+    assert quality.judge("\n".join(lines).encode()).clean_text == "\n".join(lines)
+    table = [*lines, "| one | two | three |", "| 1 | 2 | 3 |", "Home | News | Sport | Shop"]
+    assert quality.judge("\n".join(table).encode()).clean_text == "\n".join(table[:-1])
+
+
 def test_licence_notices(docs, empty):
     text = "Some words first.\nLicensed under the apache license\nversion 2.0\nand others.\nAll rights reserved"
     assert [(m[0], m[2], m[3]) for m in licences.notices(text.encode())[0]] == [

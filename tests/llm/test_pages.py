@@ -77,3 +77,14 @@ def test_damaged_record_is_refused():
     assert warc.parse(good)[0] == 1
     with pytest.raises(ValueError):
         warc.parse(good.replace(b"text", b"next"))
+
+
+def test_cut_off_pages_take_no_time():
+    """A page that ends inside a tag, with many quotes and with many opened tags before it."""
+    import time
+
+    start = time.process_time()
+    for tail in ("<a title=\"" + "x' \" " * 200_000, "<a \"" * 200_000, "<!--" + "<a " * 200_000):
+        assert html.visible_text(f"<p>Seen</p>{tail}".encode()) == ("Seen",)
+    assert time.process_time() - start < 3
+    assert html.visible_text(b"<p>One<!-- no --!> two</p>") == ("One two",)
