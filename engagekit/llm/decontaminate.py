@@ -17,15 +17,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.session import reliable_checkpoint
+from engagekit.llm.rows import few_or_stored
 
 WINDOW = 8
 #: Template words in a row that make a match, or the whole question if it is shorter.
 MIN_WORDS = 12
 #: Different words, a kind of placeholder being one, that a window needs to match with other values.
 MIN_DIFFERENT = 5
-#: Benchmark windows that are broadcast at most, 16 bytes each; more are shuffled.
-MAX_BROADCAST = 1_000_000
 
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
 #: Units that may follow a number, singular forms; a plural s is allowed.
@@ -110,10 +108,7 @@ def consistent(slots: Column) -> Column:
 
 def among(found: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``found`` whose hash is in ``wanted``."""
-    hashes = wanted.select("hash").distinct()
-    if hashes.count() <= MAX_BROADCAST:
-        hashes = F.broadcast(hashes)
-    return found.join(hashes, "hash", "left_semi")
+    return found.join(few_or_stored(wanted.select("hash").distinct(), "hashes"), "hash", "left_semi")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -133,15 +128,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     widths = [F.lit(row[0]) for row in items.select(width).distinct().collect()]  # WINDOW different ones at most
     wanted = window_rows(items.select("item", "size", "question"), "question", [width], "place")
     found = window_rows(texts, "text", widths or [F.lit(WINDOW)], "at")
-    # Stored, so that Spark knows how few they are and needn't move the texts to them.
-    aligned = reliable_checkpoint(
+    aligned = few_or_stored(
         among(found, wanted).join(wanted, ["hash", "width"])
         .groupBy("key", "item", (F.col("at") - F.col("place")).alias("shift"))
         .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count_distinct("place").alias("hits"),
              F.first("size").alias("size"), F.first("width").alias("width"))
         .where(F.col("hits") + F.col("width") - 1 >= F.least(F.lit(MIN_WORDS), "size")), "aligned")
     count = F.col("last") - F.col("first") + F.col("width")
-    beside = (aligned.join(items.select("item", "question", "template"), "item").join(texts, "key")
+    beside = (texts.join(aligned, "key").join(items.select("item", "question", "template"), "item")
               .select("key", "item", (F.col("shift") + F.col("first")).alias("first_word"), count.alias("n_words"),
                       F.slice("template", F.col("first") + 1, count).alias("template"),
                       value_words(F.col("question"), F.col("first") + 1, count).alias("asked"),

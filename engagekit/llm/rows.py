@@ -1,4 +1,5 @@
-"""Run a plain function over one column inside tasks, a bounded Arrow batch at a time."""
+"""Run a plain function over one column inside tasks, a bounded Arrow batch at a time; and
+join texts with few ids without moving the texts."""
 
 from __future__ import annotations
 
@@ -6,10 +7,21 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from engagekit.session import reliable_checkpoint
+
 SLICE_ROWS = 256
+#: Rows of a few numbers that are broadcast at most, about 40 bytes each.
+MAX_BROADCAST = 2_000_000
+
+
+def few_or_stored(keys: DataFrame, purpose: str) -> DataFrame:
+    """``keys``, stored and counted; up to ``MAX_BROADCAST`` of them go to all tasks in a join."""
+    stored = reliable_checkpoint(keys, purpose)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST else stored
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

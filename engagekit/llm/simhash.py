@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.llm.rows import with_results
+from engagekit.llm.rows import few_or_stored, with_results
 from engagekit.operators.components import connected_components
 from engagekit.session import reliable_checkpoint
 
@@ -117,9 +117,10 @@ def at_anchors(prints: DataFrame, reach: int) -> DataFrame:
                 anchor, of = anchors(part, reach)
                 yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(part[of])], names=["anchor", "print"])
 
-    # A small table turns into a large one here, so its tasks must not be merged for their size.
+    # A small table turns into a large one here, so it needs all tasks. By range, as Spark would
+    # leave out a partitioning that the table already has.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return prints.select("print").repartition(tasks, "print").mapInArrow(run, "anchor long, print long")
+    return prints.select("print").repartitionByRange(tasks, "print").mapInArrow(run, "anchor long, print long")
 
 
 def links(prints: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def links(prints: DataFrame) -> DataFrame:
 
     Enough edges to keep every linked group connected, not all pairs.
     """
-    homes = at_anchors(prints, 0).select("anchor").distinct()
+    homes = few_or_stored(at_anchors(prints, 0).select("anchor").distinct(), "homes")
     met = reliable_checkpoint(at_anchors(prints, MAX_BITS).join(homes, "anchor", "left_semi"), "anchors")
     sizes = met.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1")
     met = met.join(sizes, "anchor")

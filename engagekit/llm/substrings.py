@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagekit.llm.rows import SLICE_ROWS, slices, values_of
+from engagekit.llm.rows import MAX_BROADCAST, SLICE_ROWS, few_or_stored, slices, values_of
 from engagekit.session import reliable_checkpoint
 
 WINDOW = 50
@@ -40,8 +40,6 @@ STRING_BYTES = 120
 TEXTS = 32
 #: Strings from which on a minimiser gets no bucket.
 HOT_STRINGS = 5_000
-#: Minimisers that are broadcast at most to leave out the strings of others, 16 bytes each.
-MAX_BROADCAST = 4_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -315,9 +313,12 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", re
     with equal results, and a row without a key keeps all its words.
     """
     spans = reliable_checkpoint(repeated_spans(docs, key, text), "spans")
+    keys = few_or_stored(spans.select(F.col("key").alias("cut")), "cut")
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    joined = (docs.select(F.struct(*rest).alias("row"), F.col(text).alias("text"))
-              .join(spans, F.col(f"row.`{key}`").cast("long") == spans["key"], "left")
-              .select("row", "text", "spans"))
+    rows = docs.select(F.struct(*rest).alias("row"), F.col(text).alias("text"), F.col(key).cast("long").alias("key"))
+    # Only texts that lose something are moved to their spans.
+    whole = rows.join(keys, rows["key"] == keys["cut"], "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    joined = (rows.join(keys, rows["key"] == keys["cut"], "left_semi").join(spans, "key").select(*whole.columns)
+              .union(whole).select("row", "text", "spans"))
     schema = joined.select("row").schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
     return joined.mapInArrow(cut(reflow), schema)
