@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.llm import bpe, decontaminate, quality, simhash, substrings
+from engagekit.llm.rows import few_or_stored
 from engagekit.session import reliable_checkpoint
 
 
@@ -28,8 +29,8 @@ def with_text(docs: DataFrame, changed: DataFrame, text: str) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``dropped``, which are stored first, so that few of them don't move all texts."""
-    ids = reliable_checkpoint(dropped.select("doc_id").distinct(), "dropped")
+    """``docs`` without the ids of ``dropped``, which move no texts as long as they are few."""
+    ids = few_or_stored(dropped.select("doc_id").distinct(), "dropped")
     return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
