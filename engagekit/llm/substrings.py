@@ -15,7 +15,8 @@ footer makes, would fill its bucket; its windows are grouped by their digests in
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from hashlib import md5
 from itertools import compress
 
 import numpy as np
@@ -23,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from engagekit.llm.rows import MAX_BROADCAST, SLICE_ROWS, few_or_stored, slices, values_of
 from engagekit.session import reliable_checkpoint
@@ -33,7 +35,7 @@ RUN = 14
 #: Windows of one packed string at most, for texts that repeat one run endlessly.
 MAX_STRETCH = 256
 #: Packed text that a task gathers before it sends it, and packed strings that a bucket gets about.
-CHUNK_BYTES, BUCKET_STRINGS = 32 << 20, 30_000
+CHUNK_BYTES, BUCKET_STRINGS = 16 << 20, 30_000
 #: Bytes of text for one packed string, about.
 STRING_BYTES = 120
 #: Texts whose packed strings a task holds at a time.
@@ -73,35 +75,34 @@ def super_kmers(text: bytes) -> Iterator[tuple[int, int, bytes]]:
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     runs = run_hashes(hashes, RUN) * FACTOR
     least = sliding_minimum(runs ^ runs >> np.uint64(32), WINDOW - RUN + 1)
-    minimisers = least.view(np.int64).tolist()
+    chosen = least.view(np.int64).tolist()
     edges = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist(), len(least)]
     for start, end in zip(edges, edges[1:]):
         for at in range(start, end, MAX_STRETCH):
             last = min(at + MAX_STRETCH, end) + WINDOW - 1
-            yield at, minimisers[start], b" ".join(words[at:last])
+            yield at, chosen[start], b" ".join(words[at:last])
 
 
-def stretches(value: Callable[[bytes], bytes] | None = None):
-    """(minimiser, key, start, value of the packed words) for each stretch of (key, text) rows.
+STRETCHES = pa.schema({"minimiser": pa.int64(), "key": pa.int64(), "start": pa.int64(), "packed": pa.binary()})
 
-    Without ``value``, the minimisers of each text once.
-    """
-    types = {"minimiser": pa.int64(), "key": pa.int64(), "start": pa.int64(), "value": pa.binary()}
-    schema = pa.schema(types if value else {"minimiser": pa.int64()})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            for at in range(0, len(batch), TEXTS):
-                part, found = batch.slice(at, TEXTS), []
-                for key, text in zip(part.column(0).to_pylist(), values_of(part.column(1))):
-                    if value:
-                        found += [(minimiser, key, start, value(packed)) for start, minimiser, packed in super_kmers(text)]
-                    else:
-                        found += {(minimiser,) for _, minimiser, _ in super_kmers(text)}
-                columns = zip(*found) if found else [()] * len(schema)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(minimiser, key, start, packed) for each stretch of (key, text) rows."""
+    for batch in slices(batches):
+        for at in range(0, len(batch), TEXTS):
+            part = batch.slice(at, TEXTS)
+            found = [(minimiser, key, start, packed)
+                     for key, text in zip(part.column(0).to_pylist(), values_of(part.column(1)))
+                     for start, minimiser, packed in super_kmers(text)]
+            columns = zip(*found) if found else [()] * len(STRETCHES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, STRETCHES.types)], schema=STRETCHES)
 
-    return run
+
+def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The minimisers of each text of (key, text) rows, once."""
+    for batch in slices(batches):
+        found = [m for text in values_of(batch.column(1)) for m in {minimiser for _, minimiser, _ in super_kmers(text)}]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["minimiser"])
 
 
 PACKED = pa.schema({"text": pa.binary(), "minimiser": pa.int64(), "first": pa.int64(), "last": pa.int64()})
@@ -119,7 +120,7 @@ def pack(rows: list[tuple[bytes, int, int, int]]) -> bytes:
 
 
 def to_buckets(buckets: int):
-    """The packed strings of (minimiser, key, start, value) rows, one compressed row per chunk and bucket.
+    """The packed strings of (minimiser, key, start, packed) rows, one compressed row per chunk and bucket.
 
     A string goes once per chunk, with the first and last document that hold it.
     """
@@ -177,14 +178,14 @@ def first_documents(ids: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np
     return least
 
 
-OWNERS = pa.schema({"packed": pa.binary(), "from_window": pa.int64(), "to_window": pa.int64(), "owner": pa.int64()})
+OWNERS = pa.schema({"digest": pa.binary(), "from_window": pa.int64(), "to_window": pa.int64(), "owner": pa.int64()})
 
 
 def owners_of(packed: list[bytes]) -> pa.Table:
-    """(packed, from_window, to_window, owner): who holds windows first, where it matters.
+    """(digest, from_window, to_window, owner): who holds windows first, where it matters.
 
     One row for each run of windows with one owner in a packed string that some later
-    document holds as well; ``packed`` is the string's digest.
+    document holds as well, which ``digest`` stands for.
     """
     rows = pa.concat_tables(pa.ipc.open_stream(blob).read_all() for blob in packed)
     # Equal windows have equal minimisers, so a string alone with its own has no partner.
@@ -216,11 +217,12 @@ def owners_of(packed: list[bytes]) -> pa.Table:
 
 
 def digest(packed: bytes) -> bytes:
-    return xxhash.xxh3_128_digest(packed)
+    """As Spark's ``md5`` gives it."""
+    return md5(packed, usedforsecurity=False).digest()
 
 
 def window_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(window, key, at) for each window of the packed strings in (minimiser, key, start, value) rows."""
+    """(window, key, at) for each window of the packed strings in (minimiser, key, start, packed) rows."""
     for batch in batches:
         for at in range(0, len(batch), SLICE_ROWS):
             found = []
@@ -245,33 +247,31 @@ def repeated_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
     texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     repeated = reliable_checkpoint(
-        texts.mapInArrow(stretches(), "minimiser long").groupBy("minimiser").agg(F.count("*").alias("texts"))
+        texts.mapInArrow(minimisers, "minimiser long").groupBy("minimiser").agg(F.count("*").alias("texts"))
         .where("texts > 1"), "minimisers")
     hot = repeated.where(F.col("texts") >= HOT_STRINGS)
     cold = repeated.where(F.col("texts") < HOT_STRINGS)
-    known, strings = cold.agg(F.count("*"), F.sum("texts")).first()
+    known, number = cold.agg(F.count("*"), F.sum("texts")).first()
     if known > MAX_BROADCAST:
-        strings = texts.agg(F.sum(F.octet_length("text"))).first()[0] // STRING_BYTES
-
-    def packed(value: Callable[[bytes], bytes], busy: bool = False) -> DataFrame:
-        """(minimiser, key, start, value) for the strings of busy minimisers, or of all others that repeat.
+        number = texts.agg(F.sum(F.octet_length("text"))).first()[0] // STRING_BYTES
 
-        Where too many repeat to send them to all tasks, those that don't are kept as well.
-        """
-        found = texts.mapInArrow(stretches(value), "minimiser long, key long, start long, value binary")
-        if busy or known > MAX_BROADCAST:
-            return found.join(F.broadcast(hot), "minimiser", "left_semi" if busy else "left_anti")
-        return found.join(F.broadcast(cold), "minimiser", "left_semi")
-
-    owners = (packed(bytes).mapInArrow(to_buckets(1 + (strings or 0) // BUCKET_STRINGS), "bucket long, packed binary")
+    # Stored, as one stage should not keep Python workers for two steps. Where too many minimisers
+    # repeat to send them to all tasks, the strings of the others come along and aren't stored.
+    found = texts.mapInArrow(stretches, from_arrow_schema(STRETCHES))
+    if known > MAX_BROADCAST:
+        strings = found.join(F.broadcast(hot), "minimiser", "left_anti")
+    else:
+        strings = reliable_checkpoint(found.join(F.broadcast(cold), "minimiser", "left_semi"), "strings")
+    owners = (strings.mapInArrow(to_buckets(1 + (number or 0) // BUCKET_STRINGS), "bucket long, packed binary")
               .groupBy("bucket")
               .applyInArrow(lambda table: owners_of(table.column("packed").to_pylist()),
-                            "packed binary, from_window long, to_window long, owner long"))
-    spans = (packed(digest).join(owners, F.col("value") == F.col("packed")).where("owner < key")
+                            "digest binary, from_window long, to_window long, owner long"))
+    spans = (strings.select("key", "start", F.unhex(F.md5("packed")).alias("digest")).join(owners, "digest").where("owner < key")
              .select("key", (F.col("start") + F.col("from_window")).alias("first"),
                      (F.col("start") + F.col("to_window") + WINDOW).alias("end")))
     if hot.head(1):
-        windows = packed(bytes, busy=True).mapInArrow(window_digests, "window binary, key long, at long")
+        busy = reliable_checkpoint(found.join(F.broadcast(hot), "minimiser", "left_semi"), "busy")
+        windows = busy.mapInArrow(window_digests, "window binary, key long, at long")
         windows = reliable_checkpoint(windows, "windows")
         starts = windows.groupBy("window").agg(F.min("key").alias("owner"))
         spans = spans.union(windows.join(starts, "window").where("owner < key")
