@@ -1,10 +1,9 @@
 """Byte-level BPE as a streaming transducer with bounded lookahead, and its inverse.
 
-A text passes through a buffer of bounded size. Tokens leave it once nothing that
-follows can change them: at a blank between two words, where the tokenizer always
-splits, or, inside a run of text that offers no such place, once as many bytes have
-followed as the merge list can ever look ahead. Decoding feeds the tokens' bytes to
-an incremental UTF-8 decoder, which holds back unfinished characters.
+A text passes through a buffer of bounded size. Tokens leave it once as many bytes have
+followed them as the merge list can ever look ahead, since nothing further on can change
+them then. Decoding feeds the tokens' bytes to an incremental UTF-8 decoder, which holds
+back unfinished characters.
 """
 
 from __future__ import annotations
@@ -12,11 +11,10 @@ from __future__ import annotations
 import codecs
 import json
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -25,8 +23,11 @@ from engagekit.llm.rows import slices, values_of
 
 #: Split pattern of byte-level BPE vocabularies of this family.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Characters that the buffer holds, and bytes of one unbroken run settled at a time.
-BUFFER, STEP = 1 << 16, 1 << 12
+#: What that pattern splits off as one piece, and the bytes that can start it.
+CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
+CONTRACTION_STARTS = frozenset(c[:2] for c in CONTRACTIONS)
+#: Characters that the buffer holds beside the lookahead, and ids decoded at a time.
+STEP, DECODED = 1 << 12, 1 << 16
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -69,79 +70,55 @@ class Transducer:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         merges = [tuple(bytes(letters[c] for c in part) for part in pair) for pair in pairs]
         made = [ids[left + right] for left, right in merges]
-        if made != sorted(made) or any(c.isspace() for token in special for c in token):
-            raise ValueError(f"{path}: ids don't follow the merge list, or a special token has blanks")
-        self.lookahead = sufficient_lookahead(merges)
-        self.split = tiktoken.Encoding("split", pat_str=PATTERN, mergeable_ranks=ids, special_tokens=special)
-        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ids, special_tokens={})
+        if made != sorted(made) or not ids.keys() >= {*CONTRACTIONS}:
+            raise ValueError(f"{path}: ids don't follow the merge list, or contractions are no tokens")
         self.bytes_of = [b""] * (1 + max([*ids.values(), *special.values()]))
         for token, i in [*ids.items(), *((t.encode(), i) for t, i in special.items())]:
             self.bytes_of[i] = token
-        self.special = special
-        self.parts = regex.compile("|".join([*(f"({regex.escape(t)})" for t in special), "$^"]))
+        self.special, self.merges, self.ids = special, merges, ids
 
-    def encode(self, text: str) -> Iterator[np.ndarray]:
-        """Ids of the text, in arrays of bounded size, as soon as they are settled."""
-        at = 0
-        while len(text) - at > BUFFER:
-            cut = self.last_gap(text, at, at + BUFFER)
-            if cut:
-                yield self.split.encode_to_numpy(text[at:cut], allowed_special="all")
-            else:
-                cut = self.next_gap(text, at + BUFFER)
-                yield from self.encode_run(text, at, cut)
-            at = cut
-        if at < len(text):
-            yield self.split.encode_to_numpy(text[at:] if at else text, allowed_special="all")
+    @cached_property
+    def tokens(self) -> tuple[tiktoken.Encoding, np.ndarray, int]:
+        """What only encoding needs: the merger, the tokens' lengths and the lookahead.
 
-    @staticmethod
-    def last_gap(text: str, start: int, end: int) -> int:
-        """The last blank between two words in text[start:end], or 0."""
-        while (end := text.rfind(" ", start + 1, end)) > 0:
-            if text[end - 1].isalnum() and text[end + 1].isalnum():
-                return end
-        return 0
+        A special token or a character may be cut off at the buffer's end, so they add to
+        what the merges need.
+        """
+        lookahead = sufficient_lookahead(self.merges) + max([0, *(len(t.encode()) for t in self.special)]) + 4
+        merger = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=self.ids, special_tokens=self.special)
+        del self.merges, self.ids
+        return merger, np.array([len(t) for t in self.bytes_of]), lookahead
 
-    @staticmethod
-    def next_gap(text: str, start: int) -> int:
-        while (start := text.find(" ", start + 1)) > 0:
-            if text[start - 1].isalnum() and text[start + 1:start + 2].isalnum():
-                return start
-        return len(text)
-
-    def encode_run(self, text: str, start: int, end: int) -> Iterator[np.ndarray]:
-        """Ids of text[start:end], which has no blank to break it at."""
-        while start < end:
-            mark = self.parts.search(text, start, end) if self.special else None
-            stop = mark.start() if mark else end
-            for piece in regex.finditer(PATTERN, text[start:stop]):
-                yield from self.settle(piece[0])
-            if mark:
-                yield np.array([self.special[mark[0]]], np.uint32)
-            start = mark.end() if mark else end
-
-    def settle(self, piece: str) -> Iterator[np.ndarray]:
-        """Ids of one piece, whatever its length, from a buffer of one step and the lookahead."""
+    def encode(self, text: str) -> Iterator[np.ndarray]:
+        """Ids of the text, in arrays of bounded size, as soon as they are settled."""
+        merger, lengths, lookahead = self.tokens
         at = 0
-        while at < len(piece):
-            ids = self.unsplit.encode_to_numpy(piece[at:at + STEP + self.lookahead])
-            if at + STEP + self.lookahead >= len(piece):
+        while at < len(text):
+            held = text[at:at + STEP + lookahead]
+            ids = merger.encode_to_numpy(held, allowed_special="all")
+            if at + len(held) == len(text):
                 yield ids
                 return
-            ends = np.cumsum([len(self.bytes_of[i]) for i in ids.tolist()])
-            buffer = piece[at:at + STEP + self.lookahead].encode()
-            stable = int(np.searchsorted(ends, len(buffer) - self.lookahead, "right"))
-            while stable and buffer[ends[stable - 1]] & 0xC0 == 0x80:  # inside a character
-                stable -= 1
-            yield ids[:stable]
-            at += len(buffer[:ends[stable - 1]].decode())
+            ends, buffer = np.cumsum(lengths[ids]), held.encode()
+            settled = int(np.searchsorted(ends, len(buffer) - lookahead, "right"))
+            while not self.can_start(buffer, ends[settled - 1]):
+                settled -= 1
+            yield ids[:settled]
+            at += len(buffer[:ends[settled - 1]].decode())
+
+    @staticmethod
+    def can_start(buffer: bytes, at: int) -> bool:
+        """Whether the rest is split as before if it starts here: not inside a character, nor
+        where an apostrophe that closes a run of marks would open a contraction."""
+        return buffer[at] & 0xC0 != 0x80 and (
+            buffer[at:at + 2] not in CONTRACTION_STARTS or buffer[at - 1:at].isalnum())
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """The text of the ids, piece by piece; bytes that are no UTF-8 become U+FFFD."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
         ids = list(ids)
-        for at in range(0, len(ids), BUFFER):
-            yield decoder.decode(b"".join(map(self.bytes_of.__getitem__, ids[at:at + BUFFER])))
+        for at in range(0, len(ids), DECODED):
+            yield decoder.decode(b"".join(map(self.bytes_of.__getitem__, ids[at:at + DECODED])))
         yield decoder.decode(b"", final=True)
 
 

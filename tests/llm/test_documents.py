@@ -151,10 +151,9 @@ def test_encoding_matches_the_library(spark, docs, empty, texts):
 
 
 def test_stream_equals_whole_text(monkeypatch):
-    monkeypatch.setattr(bpe, "BUFFER", 64)
-    monkeypatch.setattr(bpe, "STEP", 16)
+    monkeypatch.setattr(bpe, "STEP", 160)
     machine, library, rng = bpe.transducer(vocabulary()), Tokenizer.from_file(vocabulary()), random.Random(3)
-    parts = ["a", "th", "ing", "é", "日本", "!", "'s", "12", "\n", " ", "  ", "<|endoftext|>", "🙂", "-", "\t"]
+    parts = ["a", "th", "ing", "é", "日本", "!", "'s", "12", "\n", " ", "  ", "<|endoftext|>", "🙂", "-", "\t", "'", " don't ", "ll"]
     for _ in range(60):
         text = "".join(rng.choices(rng.sample(parts, rng.randint(1, len(parts))), k=rng.choice((5, 50, 3000))))
         assert bpe.encode_all(machine, [text.encode()])[0].tolist() == library.encode(text, add_special_tokens=False).ids
