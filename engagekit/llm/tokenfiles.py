@@ -3,8 +3,8 @@
 A file is a row of blocks. Each has a header (``HEADER``: mark, documents, ids,
 vocabulary, lanes, bytes and checksum of the body), then the documents' keys and
 lengths (doubled, plus one if the document goes on in the next block), the digits of each lane and the digits themselves, all little-endian, then a
-line feed. A block can be read without any other. Files sorted by name hold the
-documents in ascending order of their keys.
+line feed. A block can be read without any other. Files sorted by their first key hold
+the documents in ascending order.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from engagekit.llm.bpe import encode_all, transducer
 from engagekit.llm.rangecoder import BLOCK_IDS, compress, expand
-from engagekit.llm.rawfiles import read_files, write_files
+from engagekit.llm.rawfiles import FILE_BYTES, read_files, write_files
 from engagekit.llm.rows import slices, values_of
 
 MARK = b"TOK1"
@@ -66,15 +66,24 @@ def documents(content: memoryview) -> Iterator[tuple[int, np.ndarray]]:
                 parts = []
 
 
-def to_blocks(vocabulary: str):
-    """Blocks of the (key, text) rows of a partition, full ones but for the last."""
+def to_files(vocabulary: str, file_bytes: int):
+    """Files of the (key, text) rows of a partition; no document is spread over two."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(vocabulary)
+        blocks: list[bytes] = []
         keys, lengths, parts, room = [], [], [], BLOCK_IDS
 
-        def flush() -> pa.RecordBatch:
-            made = block(keys, lengths, np.concatenate(parts))
-            return pa.RecordBatch.from_arrays([pa.array([made], pa.binary())], names=["block"])
+        def end_block() -> None:
+            nonlocal keys, lengths, parts, room
+            if keys:
+                blocks.append(block(keys, lengths, np.concatenate(parts)))
+            keys, lengths, parts, room = [], [], [], BLOCK_IDS
+
+        def end_file() -> pa.RecordBatch:
+            end_block()
+            made = pa.array([b"\n".join(blocks)], pa.binary())
+            blocks.clear()
+            return pa.RecordBatch.from_arrays([made], names=["file"])
 
         for batch in slices(batches):
             for key, ids in zip(batch.column(0).to_pylist(), encode_all(machine, values_of(batch.column(1)))):
@@ -86,24 +95,28 @@ def to_blocks(vocabulary: str):
                     parts.append(part)
                     room -= len(part)
                     if not room:
-                        yield flush()
-                        keys, lengths, parts, room = [], [], [], BLOCK_IDS
-        if keys:
-            yield flush()
+                        end_block()
+                if sum(map(len, blocks)) >= file_bytes:
+                    yield end_file()
+        if keys or blocks:
+            yield end_file()
 
     return run
 
 
-def write_tokens(docs: DataFrame, path: str, vocabulary: str, key: str = "doc_id", text: str = "text") -> None:
+def write_tokens(docs: DataFrame, path: str, vocabulary: str, key: str = "doc_id", text: str = "text",
+                 file_bytes: int = FILE_BYTES) -> None:
     """Encode every text, end it with ``END`` and write the ids to files under ``path``.
 
+    A file ends with the document that brings it to ``file_bytes``.
+
     Null texts are encoded as empty ones. Keys are integers; rows without one can't be
     found again and are left out. Equal rows are all written.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    blocks = (rows.repartitionByRange("key").sortWithinPartitions("key")
-              .mapInArrow(to_blocks(vocabulary), "block binary"))
-    write_files(blocks, path, "\n")
+    files = (rows.repartitionByRange("key").sortWithinPartitions("key")
+             .mapInArrow(to_files(vocabulary, file_bytes), "file binary"))
+    write_files(files, path, "\n")
 
 
 def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
@@ -113,8 +126,13 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFram
     """
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            counts = [sum(h[2] for h in headers(memoryview(c))) for c in values_of(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["path", "ids"])
+            first, counts = [], []
+            for content in map(memoryview, values_of(batch.column(1))):
+                found = list(headers(content))
+                first.append(int(np.frombuffer(content, "<i8", 1, found[0][0])[0]) if found else None)
+                counts.append(sum(h[2] for h in found))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(first, pa.int64()), pa.array(counts, pa.int64())], names=["path", "first", "ids"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +149,7 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFram
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=[key, "start", "ids"])
 
     files = read_files(spark, path)
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (files.mapInArrow(totals, "path string, ids long")  # one row for each file
+    before = Window.orderBy("first", "path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (files.mapInArrow(totals, "path string, first long, ids long")  # one row for each file
               .select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start")))
     return files.join(F.broadcast(starts), "path").mapInArrow(read, f"`{key}` long, start long, ids binary")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from engagekit.session import reliable_checkpoint
+
 MAX_BAD = 0.5
 #: Standard deviations that the rate's lower bound lies below its mean.
 MARGIN = 1.645
@@ -92,6 +94,7 @@ def reputations(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     known = (outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
              .where("host <> '' and bad is not null").groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
              .select("*", domain_of(F.col("host")).alias("domain"), suffix_of(F.col("host")).alias("suffix")))
+    known = reliable_checkpoint(known, "hosts")  # each level reads it several times
     pages, bad = known.agg(F.sum("pages"), F.sum("bad")).first()
     overall = F.lit(bad / pages if pages else None).cast("double")
     record = F.struct(overall.alias("rate"), lower_bound(overall, F.lit(pages)).alias("bound"))

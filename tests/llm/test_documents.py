@@ -171,6 +171,9 @@ def test_token_files(spark, docs, empty, texts):
         want = [*library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 2]
         assert row.start == start and np.frombuffer(row.ids, "<u4").tolist() == want
         start += len(want)
+    small = scratch_path(spark, "tokens")
+    tokenfiles.write_tokens(docs.coalesce(1), small, vocabulary(), file_bytes=1)
+    assert tokenfiles.read_tokens(spark, small).orderBy("start").collect() == rows
     tokenfiles.write_tokens(empty, none, vocabulary())
     assert tokenfiles.read_tokens(spark, none).count() == 0
 

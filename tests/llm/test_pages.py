@@ -6,8 +6,10 @@ import base64
 import hashlib
 
 import pytest
+import zstandard
 
 from engagekit.llm import html, urls, warc
+from engagekit.llm.rawfiles import read_files
 from engagekit.session import scratch_path
 
 
@@ -72,6 +74,35 @@ def test_archives(spark):
         assert row.payload == (None if row.refers_to else payload.decode())
 
 
+def test_archives_of_bounded_size(spark):
+    rows = spark.range(300).selectExpr("id AS page_id", "concat('http://a.org/', id) AS url",
+                                       "concat('<p>', sha2(string(id % 250), 512)) AS html").coalesce(1)
+    path = scratch_path(spark, "archives")
+    warc.write_archives(spark.createDataFrame(rows.collect(), rows.schema), path, file_bytes=2000)
+    sizes = [len(r.content) for r in read_files(spark, path).collect()]
+    assert len(sizes) > 10
+    found = {r.record: (r.payload, r.refers_to) for r in warc.read_archives(spark, path).collect()}
+    assert found == {r.page_id: (None, r.page_id + 250) if r.page_id < 50 else (r.html, None) for r in rows.collect()}
+    warc.write_archives(rows.limit(0), empty := scratch_path(spark, "archives"))
+    assert warc.read_archives(spark, empty).count() == 0
+
+
+def test_records_of_other_crawlers():
+    """Records made up for the test, as other writers lay them out."""
+    def made(kind: str, block: bytes, more: str = "", media: str = "application/http; msgtype=response") -> bytes:
+        head = (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:12-34>\r\n{more}"
+                f"Content-Type: {media}\r\nContent-Length: {len(block)}\r\n\r\n")
+        return head.encode() + block + b"\r\n\r\n"
+
+    assert warc.parse(made("warcinfo", b"software: x\r\n", media="application/warc-fields")) is None
+    assert warc.parse(made("request", b"GET / HTTP/1.1\r\n\r\n")) is None
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\nWiki\r\n6;x=1\r\npedia \r\n0\r\n\r\n"
+    assert warc.parse(made("response", chunked))[2::4] == (10, "Wikipedia ")
+    frame = zstandard.ZstdCompressor(write_content_size=False).compressobj()
+    content = frame.compress(made("response", chunked)) + frame.flush()
+    assert [warc.parse(r)[0] for r in warc.records(memoryview(content))] == [None]
+
+
 def test_damaged_record_is_refused():
     good = warc.record(1, "http://a.org", b"text", None, "2024-01-01T00:00:00Z")
     assert warc.parse(good)[0] == 1
