@@ -140,22 +140,30 @@ def id_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)))
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of ``text`` in place of it.
 
+    The text that the ids decode to goes to ``decoded``, if named. That takes half the
+    Python workers of a call to ``decode`` on the result.
+
     Ids are those of the tokenizers library for the same vocabulary file, with special
     tokens recognised in the text and none added. Null and empty texts have no ids.
     """
-    rest = [c for c in docs.columns if c not in (text, ids)]
+    rest = [c for c in docs.columns if c not in (text, ids, decoded)]
+    added = [ids, decoded] if decoded else [ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(vocabulary)
         for batch in slices(batches):
-            found = id_lists(encode_all(machine, values_of(batch.column(len(rest)))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=[*rest, ids])
+            found = encode_all(machine, values_of(batch.column(len(rest))))
+            new = [id_lists(found)]
+            if decoded:
+                new.append(pa.array(["".join(machine.decode(own.tolist())) for own in found], pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=[*rest, *added])
 
     source = docs.select(*[f"`{c}`" for c in rest], f"`{text}`")
-    return source.mapInArrow(run, source.drop(text).schema.add(ids, ArrayType(IntegerType())))
+    types = [ArrayType(IntegerType()), StringType()]
+    return source.mapInArrow(run, StructType([*source.schema.fields[:-1], *map(StructField, added, types)]))
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text") -> DataFrame:

@@ -36,11 +36,11 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     vocabulary = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-    ids = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(ids, vocabulary).select(
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode(docs, vocabulary, decoded="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

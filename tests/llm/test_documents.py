@@ -147,6 +147,8 @@ def test_encoding_matches_the_library(spark, docs, empty, texts):
     want = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in texts.items()}
     assert len(rows) == 16
     assert all(r.ids == want[r.doc_id] and r.text == (texts[r.doc_id] or "") for r in rows)
+    both = bpe.encode(docs, vocabulary(), decoded="text").select("doc_id", "ids", "text").collect()
+    assert sorted(map(str, both)) == sorted(str(r) for r in bpe.decode(encoded, vocabulary()).select("doc_id", "ids", "text").collect())
     assert bpe.encode(empty, vocabulary()).count() == 0
 
 
