@@ -59,7 +59,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document and the text that they decode to."""
     vocabulary = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.encode(docs, vocabulary, decoded="text")
 
 
 STAGES = [
