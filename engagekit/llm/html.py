@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,12 @@ from engagekit.llm.rows import with_results
 TOKEN = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.DOTALL)
 ATTRIBUTE = re.compile(r"([^\s=/\"'][^\s=/]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?|\"[^\"]*\"|'[^']*'")
-UNSHOWN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
+UNSHOWN = re.compile(r"(?i)(?:^|;)\s*display\s*:\s*none")
+VISIBILITY = re.compile(r"(?i)(?:^|;)\s*visibility\s*:\s*(hidden|collapse|visible)")
+#: Tables and lists inside so many others are laid out as plain blocks.
+MAX_NESTED = 50
+#: Columns are aligned up to this width, so that one long cell doesn't widen every row.
+MAX_ALIGNED = 120
 
 #: Elements without content, those whose content is no markup, and those never shown.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -34,6 +40,8 @@ SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".sp
 BLOCKS = SPACED | frozenset(
     "html body address article aside details dialog div dd dt fieldset figcaption footer form header hgroup hr li "
     "main menu nav section summary tr caption thead tbody tfoot".split())
+#: Elements within a line that are set apart from the words around them.
+APART = frozenset("option optgroup select textarea button".split())
 #: Which open elements a start tag closes, and the elements that this search doesn't leave.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -45,20 +53,25 @@ CLOSES = {
 
 
 class Node:
-    __slots__ = ("name", "children", "hidden")
+    """An element. One that is ``hidden`` isn't shown with all it holds; one that isn't
+    ``visible`` has no text of its own, but elements in it may be visible again."""
 
-    def __init__(self, name: str, hidden: bool = False):
-        self.name, self.hidden = name, hidden
-        self.children: list[Node | str] = []
+    __slots__ = ("name", "children", "hidden", "visible", "start")
 
+    def __init__(self, name: str, visible: bool = True):
+        self.name, self.hidden, self.visible, self.start = name, name in UNSEEN, visible, 1
+        self.children: list[Node | str] = []
 
-def is_hidden(attributes: str) -> bool:
-    """Whether an element's attributes keep it from being shown."""
-    for name, *values in ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or name == "style" and UNSHOWN.search("".join(values)):
-            return True
-    return False
+    def read(self, attributes: str) -> None:
+        """Take over what the attributes say of how the element is shown."""
+        for name, *values in ATTRIBUTE.findall(attributes):
+            name, value = name.lower(), "".join(values)
+            if name == "hidden" or name == "style" and UNSHOWN.search(value):
+                self.hidden = True
+            elif name == "style" and (said := VISIBILITY.search(value)):
+                self.visible = said[1].lower() == "visible"
+            elif name == "start" and re.fullmatch(r"-?[0-9]{1,9}", value):
+                self.start = int(value)
 
 
 def parse(page: str) -> Node:
@@ -71,7 +84,8 @@ def parse(page: str) -> Node:
         if text:
             if stack[-1].name == "head" and not text.isspace():
                 stack.pop()
-            stack[-1].children.append(unescape(text))
+            if stack[-1].visible:
+                stack[-1].children.append(unescape(text))
         if not tag:
             break
         at = tag.end()
@@ -94,11 +108,15 @@ def parse(page: str) -> Node:
                 break
         if outermost:
             del stack[outermost:]
-        node = Node(name, name in UNSEEN or bool(attributes) and is_hidden(attributes))
+        node = Node(name, stack[-1].visible)
+        if attributes:
+            node.read(attributes)
         stack[-1].children.append(node)
         if name in RAW:
             end = re.compile(f"(?i)</{re.escape(name)}\\s*>").search(page, at)
-            node.children.append(page[at:end.start() if end else len(page)])
+            if node.visible:
+                content = page[at:end.start() if end else len(page)]
+                node.children.append(unescape(content) if name == "textarea" else content)
             at = end.end() if end else len(page)
         elif name not in VOID:
             stack.append(node)
@@ -142,23 +160,35 @@ def take_stray(table: Node) -> list[Node | str]:
     return stray
 
 
-def rows_of(table: Node) -> list[list[str]]:
-    """The cells of a table's rows, each on one line; a cell outside a row is one."""
+def rows_of(table: Node, nested: int) -> list[list[list[str]]]:
+    """The lines of each cell in a table's rows; a cell outside a row is one."""
+    def lines(cell: Node) -> list[str]:
+        return [line for line in render(cell, nested) if line]
+
     rows, rest = [], [table]
     while rest:
         node = rest.pop()
         if node.name in ("td", "th"):
-            rows.append([" ".join(" ".join(render(node)).split())])
+            rows.append([lines(node)])
         elif node.name == "tr":
-            rows.append([" ".join(" ".join(render(cell)).split()) for cell in node.children
-                         if isinstance(cell, Node) and not cell.hidden])
+            rows.append([lines(cell) for cell in node.children if isinstance(cell, Node) and not cell.hidden])
         else:
             rest += [c for c in reversed(node.children) if isinstance(c, Node) and not c.hidden and c.name != "caption"]
     return rows
 
 
-def render(root: Node) -> list[str]:
-    """The lines of an element; a stack in place of recursion bears any depth of nesting."""
+def aligned(rows: list[list[list[str]]]) -> list[str]:
+    """The lines of a table, with its columns one below the other."""
+    lines = [line for row in rows for line in zip_longest(*row, fillvalue="")]
+    widths = [min(MAX_ALIGNED, max(map(len, column))) for column in zip_longest(*lines, fillvalue="")]
+    return ["  ".join(cell.ljust(width) for cell, width in zip(line, widths)).rstrip() for line in lines]
+
+
+def render(root: Node, nested: int = 0) -> list[str]:
+    """The lines of an element in ``nested`` tables and lists.
+
+    A stack in place of recursion bears any depth of other elements.
+    """
     page = Page()
     rest: list[tuple] = [(child,) for child in reversed(root.children)]
     while rest:
@@ -173,24 +203,23 @@ def render(root: Node) -> list[str]:
             page.end_line()
         elif node.name == "table" and (stray := take_stray(node)):
             rest += [(child,) for child in reversed([*stray, node])]
-        elif node.name == "table" and (rows := rows_of(node)):
+        elif nested < MAX_NESTED and node.name == "table" and (rows := rows_of(node, nested + 1)):
             page.end_line(spaced=True)
             for caption in node.children:
                 if isinstance(caption, Node) and caption.name == "caption" and not caption.hidden:
-                    page.add(render(caption))
-            widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows)))]
-            page.add(["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows])
+                    page.add(render(caption, nested + 1))
+            page.add(aligned(rows))
             page.end_line(spaced=True)
-        elif node.name in ("ul", "ol", "menu"):
+        elif nested < MAX_NESTED and node.name in ("ul", "ol", "menu"):
             page.end_line(spaced=node.name != "menu")
-            number = 0
+            number = node.start - 1
             for item in node.children:
                 if isinstance(item, str):
                     page.line.append(item)
                 elif not item.hidden:
                     number += item.name == "li"
                     mark = "" if item.name != "li" else f"{number}. " if node.name == "ol" else "- "
-                    lines = [line for line in render(item) if line]
+                    lines = [line for line in render(item, nested + 1) if line]
                     page.add([(" " * len(mark) if i else mark) + line for i, line in enumerate(lines)])
             page.end_line(spaced=True)
         elif node.name == "pre":
@@ -201,6 +230,9 @@ def render(root: Node) -> list[str]:
             if node.name in BLOCKS:
                 page.end_line(node.name in SPACED)
                 rest.append((node, True))
+            elif node.name in APART:
+                page.line.append(" ")
+                rest.append((" ",))
             rest += [(child,) for child in reversed(node.children)]
     page.end_line()
     return page.lines

@@ -36,6 +36,27 @@ def test_text_that_stays_visible():
     assert shown("<table><td>a</table>") == "a"
 
 
+def test_visible_inside_invisible():
+    assert shown("<div style='visibility:hidden'>a<p style='visibility: visible'>b</p>c</div>d") == "b\n\nd"
+    assert shown("<div style='display:none'>a<p style='visibility: visible'>b</p></div>d") == "d"
+
+
+def test_fields_lists_and_nested_tables():
+    assert shown("Note<textarea>a &lt; b</textarea>, <select><option>red<option>blue</select>") == "Note a < b , red blue"
+    assert shown("<ol start=3><li>c<li>d</ol>") == "3. c\n4. d"
+    assert shown("<table><tr><td>x<td><table><tr><td>a<td>b<tr><td>cc<td>d</table></table>") == "x  a   b\n   cc  d"
+    for tags in ("<ul><li>", "<table><tr><td>"):
+        assert shown(tags * 3000 + "deep").split()[-1] == "deep"
+
+
+def test_table_of_pages(spark):
+    rows = [(1, "<p>a", "x"), (1, "<p>a", "x"), (2, None, None), (3, "", "y"), (None, "<p>b", "z")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    found = html.page_text(pages.drop("text")).collect()
+    assert sorted((r.page_id or 0, r.text) for r in found) == [(0, "b"), (1, "a"), (1, "a"), (2, ""), (3, "")]
+    assert html.page_text(pages).columns == ["page_id", "text"] and html.page_text(pages.limit(0)).count() == 0
+
+
 def test_rules_and_reputation(spark):
     pages = spark.createDataFrame(
         [(1, "https://Sub.Bad.org/a?q"), (2, "http://good.org"), (3, "http://x.net/es/1"), (4, None), (5, "no address"),
