@@ -9,15 +9,14 @@ anti-join), so nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from engagekit.config import PersonaConfig
-from engagekit.operators.emails import dedup_events
 from engagekit.operators.roster import ROSTER_COLUMNS, canonical_roster
 from engagekit.plans.buckets import as_of_from_buckets, daily_buckets, merge_buckets, score_as_of
-from engagekit.session import reliable_checkpoint
-from engagekit.sources.schemas import EMAIL_COLUMNS, PERSONA_COLUMNS
+from engagekit.sources.schemas import EMAIL_COLUMNS, EMAIL_SCHEMA, PERSONA_COLUMNS
 from engagekit.sources.tables import Feeds
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -75,37 +74,51 @@ def merge_roster_batch(spark: SparkSession, path: str, batch: DataFrame) -> None
 
 # --- deduplicated email events ----------------------------------------------
 
-def append_new_events(spark: SparkSession, path: str, batch: DataFrame, batch_id: int,
-                      files_per_month: int = 8) -> None:
-    """Append the batch's distinct events not already stored, under ``batch_id``.
+#: Columns of stored events, those of their folders last.
+STORED_EVENTS = StructType([*EMAIL_SCHEMA.fields, StructField("event_month", DateType()), StructField("batch_id", LongType())])
 
-    Stored events are partitioned by UTC event month, then batch id; only the
-    months present in the batch are read for the anti-join (the month list is
-    bounded by the calendar, not the data). Re-running a batch rewrites only
-    its own partitions and compares against every other batch, so it adds
-    nothing twice.
+
+def _event_month() -> Column:
+    return F.trunc(F.to_date(F.to_utc_timestamp(F.col("event_date"), F.current_timezone())), "month")
+
+
+def new_events(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's distinct events that no other batch has stored at ``path``.
+
+    Only the months present in the batch are read for the comparison (the month list is
+    bounded by the calendar, not the data). One aggregate finds both copies within the
+    batch and events stored before, so each event is moved once.
     """
-    month = F.trunc(F.to_date(F.to_utc_timestamp(F.col("event_date"), F.current_timezone())), "month")
-    fresh = dedup_events(batch).withColumn("event_month", month)
+    events = batch.select(*EMAIL_COLUMNS, F.lit(False).alias("stored"))
     if _exists(spark, path):
-        months = [r["event_month"] for r in fresh.select("event_month").distinct().collect()]
-        stored = spark.read.parquet(path)
-        dated = [m for m in months if m is not None]
-        cond = F.col("event_month").isin(dated) if dated else F.lit(False)
-        if any(m is None for m in months):
+        months = [r["event_month"] for r in batch.select(_event_month().alias("event_month")).distinct().collect()]
+        cond = F.col("event_month").isin([m for m in months if m is not None])
+        if None in months:
             cond = cond | F.col("event_month").isNull()
-        stored = stored.where(cond & (F.col("batch_id") != batch_id)).select("event_month", *EMAIL_COLUMNS)
-        match = [fresh[c].eqNullSafe(stored[c]) for c in ["event_month", *EMAIL_COLUMNS]]
-        fresh = fresh.join(stored, match, "left_anti")
-    out = reliable_checkpoint(fresh.withColumn("batch_id", F.lit(batch_id)))
-    # Each month's rows come from a few tasks, so a batch adds few files to it.
-    share = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month))
-    (out.repartition("event_month", share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        others = spark.read.schema(STORED_EVENTS).parquet(path).where(cond & (F.col("batch_id") != batch_id))
+        events = events.union(others.select(*EMAIL_COLUMNS, F.lit(True)))
+    return (events.groupBy(*EMAIL_COLUMNS).agg(F.bool_or("stored").alias("stored"))
+            .where("not stored").select(*EMAIL_COLUMNS))
+
+
+def append_new_events(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> None:
+    """Append the batch's distinct events not already stored, under ``batch_id``.
+
+    Stored events are partitioned by UTC event month, then batch id. Re-running a batch
+    rewrites only its own partitions and compares against every other batch, so it adds
+    nothing twice.
+    """
+    # Other batches are read while this one is written, which touches none of their folders.
+    (new_events(spark, path, batch, batch_id)
+     .select("*", _event_month().alias("event_month"), F.lit(batch_id).alias("batch_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_month", "batch_id").parquet(path))
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*EMAIL_COLUMNS)
+def read_events(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+    """The stored events, or those that one batch added."""
+    events = spark.read.schema(STORED_EVENTS).parquet(path)
+    return (events if batch_id is None else events.where(F.col("batch_id") == batch_id)).select(*EMAIL_COLUMNS)
 
 
 # --- live persona table -----------------------------------------------------

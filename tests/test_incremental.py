@@ -39,6 +39,16 @@ def test_event_append_skips_stored_duplicates(spark, tmp_path):
     assert len(rows) == 3
 
 
+def test_events_are_moved_once_to_find_the_new_ones(spark, tmp_path):
+    """One shuffle finds copies in the batch and in the stored table, after an aggregate on either side."""
+    path = str(tmp_path / "events")
+    batch = spark.createDataFrame([("1", "T", dt.datetime(2024, 1, 1, tzinfo=UTC), "Sent", "C")], EMAIL_SCHEMA)
+    incremental.append_new_events(spark, path, batch, 0)
+    lines = incremental.new_events(spark, path, batch, 1)._jdf.queryExecution().executedPlan().toString().splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(exchanges) == 1 and "Aggregate" in lines[exchanges[0] + 1]
+
+
 def test_month_ends():
     assert month_ends(D(2023, 11, 15), D(2024, 2, 1)) == [D(2023, 11, 30), D(2023, 12, 31), D(2024, 1, 31),
                                                           D(2024, 2, 29)]
