@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.sources.tables import Feeds
@@ -15,20 +15,40 @@ CONTACTS = ("email_open", "kol_event", "rep_call")
 START, SALE, NONE = "start", "sale", "none"
 
 
-def touches(feeds: Feeds) -> DataFrame:
-    """Distinct (touch_type, HCP_ID, day) of opened emails, actual calls and KOL events."""
+def _contact_rows(feeds: Feeds) -> dict[str, DataFrame]:
+    """(HCP_ID, day) of opened emails, actual calls and KOL events, repeats included."""
     opened = F.to_date(F.to_utc_timestamp("event_date", F.current_timezone()))
-    kinds = {
+    return {
         "email_open": feeds.emails.where("activity_status = 'Opened'").select("HCP_ID", opened.alias("day")),
         "rep_call": feeds.calls.where("Record_Type = 'Actual'").select("HCP_ID", F.col("Date").alias("day")),
         "kol_event": feeds.kol.select("HCP_ID", F.col("Event_Date").alias("day")),
     }
-    first, *others = [rows.select(F.lit(kind).alias("touch_type"), "HCP_ID", "day") for kind, rows in kinds.items()]
+
+
+def touches(feeds: Feeds) -> DataFrame:
+    """Distinct (touch_type, HCP_ID, day) of opened emails, actual calls and KOL events."""
+    first, *others = [rows.select(F.lit(kind).alias("touch_type"), "HCP_ID", "day")
+                      for kind, rows in _contact_rows(feeds).items()]
     for rows in others:
         first = first.union(rows)
     return first.dropna().distinct()
 
 
+def contact_days(feeds: Feeds) -> DataFrame:
+    """Per HCP and day with contacts or sales: whether there was each kind of contact, and own-brand sales ``sold``.
+
+    All feeds meet in one aggregate of narrow rows, so a task holds a single table of sums.
+    """
+    def shaped(rows: DataFrame, kind: str | None, sold: Column) -> DataFrame:
+        return rows.select("HCP_ID", "day", *[F.lit(kind == c).alias(c) for c in CONTACTS], sold.alias("sold"))
+
+    days = shaped(feeds.sales.withColumn("day", F.col("Week_Start")), None, F.col("Our_Brand_Sales").cast("double"))
+    for kind, rows in _contact_rows(feeds).items():
+        days = days.union(shaped(rows, kind, F.lit(None).cast("double")))
+    return (days.dropna(subset=["HCP_ID", "day"]).groupBy("HCP_ID", "day")
+            .agg(*[F.bool_or(c).alias(c) for c in CONTACTS], F.sum("sold").alias("sold")))
+
+
 def sales_response(feeds: Feeds, first_week: datetime.date | None, last_week: datetime.date | None,
                    days: int = 28) -> DataFrame:
     """Per touch_type and month: mean sales of the ``days`` before a touch and from it on.
@@ -37,21 +57,19 @@ def sales_response(feeds: Feeds, first_week: datetime.date | None, last_week: da
     Sales and touches become one row per HCP and day first, so the window over an
     HCP's days is bounded by the calendar, however busy the HCP is.
     """
-    sold = (feeds.sales.where(F.col("HCP_ID").isNotNull() & F.col("Week_Start").isNotNull())
-            .groupBy("HCP_ID", F.col("Week_Start").alias("day")).agg(F.sum("Our_Brand_Sales").alias("sold")))
     inside = ((F.date_sub("day", days) >= F.lit(first_week).cast("date"))
               & (F.date_add("day", days - 1) <= F.lit(last_week).cast("date")))
-    touched = touches(feeds).where(inside).groupBy("HCP_ID", "day").agg(F.collect_set("touch_type").alias("types"))
-    by_day = (sold.unionByName(touched, allowMissingColumns=True)
-              .withColumn("number", F.unix_date("day")))
+    by_day = contact_days(feeds).withColumn("number", F.unix_date("day"))
     around = Window.partitionBy("HCP_ID").orderBy("number")
 
     def total(start: int, end: int):
         return F.coalesce(F.sum("sold").over(around.rangeBetween(start, end)), F.lit(0.0))
 
-    return (by_day.select("HCP_ID", "day", "types", total(-days, -1).alias("before"), total(0, days - 1).alias("after"))
+    kinds = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in CONTACTS]))
+    return (by_day.select("HCP_ID", "day", *CONTACTS, total(-days, -1).alias("before"), total(0, days - 1).alias("after"))
+            .where(inside)
             .select("HCP_ID", "before", "after", F.trunc("day", "month").alias("touch_month"),
-                    F.explode("types").alias("touch_type"))
+                    F.explode(kinds).alias("touch_type"))
             .groupBy("touch_type", "touch_month")
             .agg(F.count("*").alias("touches"), F.count_distinct("HCP_ID").alias("hcps"),
                  F.avg("before").alias("avg_sales_before"), F.avg("after").alias("avg_sales_after"))
