@@ -65,8 +65,9 @@ def at_risk_forecast(feeds: Feeds, months: int = 3) -> DataFrame:
     if not feeds.roster.head(1):
         return feeds.roster.select(F.lit(today).alias("forecast_date"), "HCP_ID", F.lit(0.0).alias("at_risk_probability"),
                                    F.lit(None).cast("boolean").alias("was_at_risk"))
+    # Outcomes have a row per HCP: few bytes as files, yet too many rows to send to every task.
     outcome = {day: reliable_checkpoint(persona_as_of(feeds, day).select(
-        "HCP_ID", (F.col("persona") == RISK).alias("was_at_risk")), "outcomes") for day in (before, today)}
+        "HCP_ID", (F.col("persona") == RISK).alias("was_at_risk")), "outcomes").hint("merge") for day in (before, today)}
     seen = {day: projected(feeds, day, known) for day, known in ((before, earlier), (today, before), (later, today))}
     learner = LogisticRegression(labelCol="label", regParam=PENALTY, standardization=False)
     forecasts = []

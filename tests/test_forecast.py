@@ -50,3 +50,8 @@ def test_back_test_ignores_later_activity(spark):
         F.col("forecast_date") == today).collect()} for f in (feeds, cut))
     assert all_rows.keys() == cut_rows.keys()
     assert all(math.isclose(all_rows[h], cut_rows[h], abs_tol=1e-6) for h in all_rows)
+
+
+def test_no_table_of_hcps_is_sent_to_every_task(spark):
+    found = at_risk_forecast(load_feeds(spark, str(data_dir() / "sf0.001")))
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
