@@ -98,13 +98,15 @@ def path_steps(feeds: Feeds) -> DataFrame:
     A path leads from the start over an HCP's contacts since its previous sale to the next
     sale, or to none. ``amount`` adds up the sales that such steps end in.
     """
-    sold = (feeds.sales.where(F.col("HCP_ID").isNotNull() & F.col("Week_Start").isNotNull())
-            .groupBy("HCP_ID", F.col("Week_Start").alias("day")).agg(F.sum("Our_Brand_Sales").alias("amount"))
-            .where("amount > 0").withColumn("touch_type", F.lit(SALE)))
-    rank = F.array_position(F.array(*map(F.lit, (*CONTACTS, SALE))), F.col("touch_type"))
+    happened = F.array_compact(F.array(*[F.when(F.col(c), F.struct(F.lit(n).alias("rank"), F.lit(c).alias("touch_type"),
+                                                                  F.lit(None).cast("double").alias("amount")))
+                                         for n, c in enumerate(CONTACTS)],
+                                       F.when(F.col("sold") > 0, F.struct(F.lit(len(CONTACTS)).alias("rank"), F.lit(SALE).alias("touch_type"),
+                                                                          F.col("sold").alias("amount")))))
+    rank = F.col("rank")
     order = Window.partitionBy("HCP_ID").orderBy("day", rank)
     state, before, after = F.col("touch_type"), F.lag("touch_type", 1, SALE).over(order), F.lead("touch_type", 1, NONE).over(order)
-    moves = (touches(feeds).unionByName(sold, allowMissingColumns=True)
+    moves = (contact_days(feeds).select("HCP_ID", "day", F.inline(happened))
              .select(state.alias("state"), "amount", before.alias("before"), after.alias("after")))
     # Every contact and sale is reached from what comes before it; a last contact also leads to none.
     reached = F.struct(F.when(F.col("before") == SALE, START).otherwise(F.col("before")).alias("from_state"),
